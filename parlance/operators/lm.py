@@ -60,29 +60,38 @@ def model_order(model: DataFrame) -> int:
 # --- candidates -------------------------------------------------------------
 
 
-def _score_order(l: Column, r: Column) -> Column:
-    """Comparator: score descending, then token ascending."""
-    return (
-        F.when(l["score"] > r["score"], -1)
-        .when(l["score"] < r["score"], 1)
-        .when(l["token"] < r["token"], -1)
-        .when(l["token"] > r["token"], 1)
-        .otherwise(0)
-    )
-
-
 def best_candidates(steps: DataFrame) -> DataFrame:
     """Per step, each candidate token once with its highest non-NaN score,
-    sorted by score descending then token; in ``cands array<struct>``."""
+    sorted by score descending then token; in ``cands array<struct>``.
+
+    Sorting uses the natural order of structs (no comparator lambda), and
+    each intermediate array is its own column so it is computed once per
+    row, not once per element inside the next lambda.
+    """
     pairs = F.arrays_zip(
         F.col("cand_tokens").alias("token"), F.col("cand_scores").alias("score")
     )
-    pairs = F.transform(pairs, lambda p: F.struct(p["token"].alias("token"), p["score"].alias("score")))
     finite = F.filter(pairs, lambda p: ~F.isnan(p["score"]) & p["score"].isNotNull())
-    ordered = F.array_sort(finite, _score_order)
-    toks = F.transform(ordered, lambda p: p["token"])
-    first = F.filter(ordered, lambda p, i: F.array_position(toks, p["token"]) == i + 1)
-    return steps.withColumn("cands", first)
+    by_token = F.array_sort(
+        F.transform(finite, lambda p: F.struct(p["token"].alias("token"), (-p["score"]).alias("ns")))
+    )
+    uniq = F.filter(
+        "_by_token",
+        lambda x, i: (i == 0) | (F.get(F.col("_by_token"), i - 1)["token"] != x["token"]),
+    )
+    ranked = F.array_sort(
+        F.transform("_uniq", lambda x: F.struct(x["ns"].alias("ns"), x["token"].alias("token")))
+    )
+    cands = F.transform(
+        "_ranked", lambda x: F.struct(x["token"].alias("token"), (-x["ns"]).alias("score"))
+    )
+    return (
+        steps.withColumn("_by_token", by_token)
+        .withColumn("_uniq", uniq)
+        .withColumn("_ranked", ranked)
+        .withColumn("cands", cands)
+        .drop("_by_token", "_uniq", "_ranked")
+    )
 
 
 def lm_topk_candidates(steps: DataFrame, k: int = TOP_K) -> DataFrame:

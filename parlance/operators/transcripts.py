@@ -63,61 +63,36 @@ def tagged_asr_results(upserted: DataFrame) -> DataFrame:
     )
 
 
-def _decode_with_map(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Decode by looking ids up in one broadcast map (bounded vocabulary)."""
-    vmap = vocab.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("token_id", F.struct("piece", "special")))
-        ).alias("_vocab")
-    ).withColumn("_k", F.lit(0))
-    found = F.transform("token_ids", lambda t: F.try_element_at(F.col("_vocab"), t))
-    joined = rows.withColumn("_k", F.lit(0)).join(F.broadcast(vmap), "_k").withColumn(
-        "_found", found
-    )
-    bad = F.filter("token_ids", lambda t: F.try_element_at(F.col("_vocab"), t).isNull())
-    text = F.array_join(
-        F.transform(F.filter("_found", lambda e: ~e["special"]), lambda e: e["piece"]), ""
-    )
-    return joined.withColumn("bad_ids", bad).withColumn("text", text).drop(
-        "_k", "_vocab", "_found"
-    )
-
+def decode_tokens(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add ``text`` (non-special pieces in order) and ``bad_ids`` (ids not in vocab).
 
-def _decode_with_join(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Decode through an exploded shuffle join, for vocabularies too big to ship."""
+    Token ids are exploded with their positions and looked up by an equi-join;
+    the vocabulary is broadcast only after its size is checked to be under
+    ``VOCAB_BROADCAST_MAX_ROWS``, otherwise the join is left to a shuffle.
+    Each result is regrouped by output_id: a group is one token sequence.
+    """
+    size = vocab.limit(VOCAB_BROADCAST_MAX_ROWS + 1).count()
+    lookup = vocab.select("token_id", "piece", "special")
+    if size <= VOCAB_BROADCAST_MAX_ROWS:
+        lookup = F.broadcast(lookup)
     exploded = rows.select("output_id", F.posexplode("token_ids").alias("pos", "token_id"))
-    looked = exploded.join(vocab, "token_id", "left")
+    looked = exploded.join(lookup, "token_id", "left")
     per_row = looked.groupBy("output_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("pos", "token_id", "piece", "special"))
-        ).alias("_seq")
-    )
-    bad = F.transform(
-        F.filter("_seq", lambda e: e["piece"].isNull()), lambda e: e["token_id"]
+        F.array_sort(F.collect_list(F.struct("pos", "token_id", "piece", "special"))).alias("_seq")
     )
+    bad = F.transform(F.filter("_seq", lambda e: e["piece"].isNull()), lambda e: e["token_id"])
     text = F.array_join(
         F.transform(
-            F.filter("_seq", lambda e: e["piece"].isNotNull() & ~e["special"]),
-            lambda e: e["piece"],
+            F.filter("_seq", lambda e: e["piece"].isNotNull() & ~e["special"]), lambda e: e["piece"]
         ),
         "",
     )
     decoded = per_row.select("output_id", bad.alias("bad_ids"), text.alias("text"))
-    return rows.join(decoded, "output_id", "left").withColumn(
-        "bad_ids", F.coalesce("bad_ids", F.array().cast("array<int>"))
-    ).withColumn("text", F.coalesce("text", F.lit("")))
-
-
-def decode_tokens(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Add ``text`` (non-special pieces in order) and ``bad_ids`` (ids not in vocab).
-
-    The map form needs no shuffle of the results; it is used when the
-    vocabulary size is checked to be under ``VOCAB_BROADCAST_MAX_ROWS``.
-    """
-    size = vocab.limit(VOCAB_BROADCAST_MAX_ROWS + 1).count()
-    if size <= VOCAB_BROADCAST_MAX_ROWS:
-        return _decode_with_map(rows, vocab)
-    return _decode_with_join(rows, vocab)
+    return (
+        rows.join(decoded, "output_id", "left")
+        .withColumn("bad_ids", F.coalesce("bad_ids", F.array().cast("array<int>")))
+        .withColumn("text", F.coalesce("text", F.lit("")))
+    )
 
 
 def _token_rows(asr_outputs: DataFrame) -> DataFrame:
