@@ -6,7 +6,7 @@ statements live beside the jobs they describe; this module only indexes
 them by job name.
 """
 
-from parlance.plans import crawl, downloads, inventory, lm, signal, transcripts
+from parlance.plans import crawl, downloads, inventory, lm, signal, streams, transcripts
 
 ALL: dict[str, str] = {
     "crawl_requests": crawl.CRAWL_REQUESTS_SQL,
@@ -56,4 +56,6 @@ ALL: dict[str, str] = {
     "prefix_score_dedupe": lm.PREFIX_SCORE_DEDUPE_SQL,
     "lm_shallow_fusion": lm.LM_SHALLOW_FUSION_SQL,
     "fused_best_token": lm.FUSED_BEST_TOKEN_SQL,
+    "results_ingest_stream": streams.RESULTS_INGEST_STREAM_SQL,
+    "fetch_ledger_stream": streams.FETCH_LEDGER_STREAM_SQL,
 }

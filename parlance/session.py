@@ -52,3 +52,12 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
         tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
         name = f"{name}-{tag}"
     return f"{base.rstrip('/')}/{name}"
+
+
+def stream_checkpoint(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Checkpoint folder of streaming job ``name``, under the shared
+    checkpoint folder and tagged with its input like ``output_dir``."""
+    if source is not None:
+        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+        name = f"{name}-{tag}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}"

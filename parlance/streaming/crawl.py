@@ -1,0 +1,79 @@
+"""Streaming crawl: listing pages in, episode table upserted by eid.
+
+Pages may arrive in any order: a page fetched earlier can land after a newer
+one. The table therefore keeps, next to each episode, the rank of the copy it
+holds (fetch time, page id, position), and a merge keeps the best-ranked copy
+per eid - the same rule as the batch catalogue, so the final table does not
+depend on arrival order or on how the input was split into micro-batches.
+Unreadable pages go to a quarantine table keyed by page id.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parlance.sources.listings import EPISODE_COLUMNS, quarantine_listings, shred_listings
+from parlance.streaming.keyed_table import KeyedTable
+from parlance.streaming.source import run_available, stream_parquet
+
+_RANK = ("fetched_at", "page_id", "position")
+
+
+def best_copies(rows: DataFrame) -> DataFrame:
+    """One row per eid: the copy from the latest fetch, then larger page id,
+    then first position. Idempotent, so old and new rows can be merged."""
+    rank = F.struct(
+        F.col("fetched_at"), F.col("page_id"), (-F.col("position")).alias("neg_pos")
+    )
+    rest = [c for c in (*EPISODE_COLUMNS, *_RANK) if c != "eid"]
+    best = rows.groupBy("eid").agg(F.max(F.struct(rank.alias("r"), *rest)).alias("w"))
+    return best.select("eid", *[F.col("w." + c).alias(c) for c in rest])
+
+
+@dataclass
+class ListingIngest:
+    """Locations of the streaming crawl's tables and checkpoint."""
+
+    episodes_path: str
+    quarantine_path: str
+    checkpoint: str
+    buckets: int = 64
+
+    def tables(self) -> tuple[KeyedTable, KeyedTable]:
+        episodes = KeyedTable(
+            self.episodes_path, ["eid"], best_copies,
+            f"{self.checkpoint}/staging/episodes", self.buckets,
+        )
+        quarantine = KeyedTable(
+            self.quarantine_path, ["page_id"], lambda d: d.dropDuplicates(["page_id"]),
+            f"{self.checkpoint}/staging/quarantine", self.buckets,
+        )
+        return episodes, quarantine
+
+    def handle_batch(self, pages: DataFrame, batch_id: int) -> None:
+        episodes, quarantine = self.tables()
+        shredded = shred_listings(pages, keep=("page_id", "fetched_at"))
+        episodes.upsert(
+            shredded.where(F.col("eid").isNotNull()).select(*EPISODE_COLUMNS, *_RANK)
+        )
+        quarantine.upsert(quarantine_listings(pages))
+
+    def run(self, spark: SparkSession, pages_path: str, max_files: int | None = None) -> None:
+        """Ingest every listing file not yet seen under ``pages_path``."""
+        stream = stream_parquet(spark, pages_path, max_files=max_files)
+        run_available(stream, f"{self.checkpoint}/stream", self.handle_batch)
+
+    def episodes(self, spark: SparkSession) -> DataFrame:
+        """The episode table, columns as in the batch catalogue."""
+        try:
+            return self.tables()[0].read(spark).select(*EPISODE_COLUMNS)
+        except AnalysisException:
+            schema = ", ".join(f"{c} string" for c in EPISODE_COLUMNS)
+            return spark.createDataFrame([], schema)
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        return self.tables()[1].read(spark)

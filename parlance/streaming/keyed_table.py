@@ -1,0 +1,105 @@
+"""A Parquet table kept current by key, one micro-batch at a time.
+
+Rows are spread over a fixed number of hash buckets of a bucketing key and
+stored partitioned by bucket. An upsert touches only the buckets that the
+new rows fall into: it reads those buckets, combines old and new rows with a
+merge function (a group-by over the table key), and replaces exactly those
+bucket folders through dynamic partition overwrite. Buckets not touched are
+neither read nor written.
+
+The merge functions used here are idempotent (merging the same rows twice
+gives the same table), so replaying a micro-batch after a failure - which
+Structured Streaming does when a batch was not committed - leaves the table
+as if the batch ran once. Both intermediate results are written to a staging
+folder first: the overwrite then reads staging, never the table it replaces,
+and a lost executor recomputes from staging instead of from the source.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """Stable bucket number of a key: non-negative xxhash64 modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """Bucketed Parquet table maintained by ``upsert``.
+
+    ``bucket_keys`` decide where a row lives; every row that ``merge`` has to
+    see together must share them (for a ledger keyed by attempt but summed
+    by episode, bucket by episode). ``merge`` takes the old and new rows of
+    the touched buckets (without the bucket column) and returns the rows to
+    keep; it must be idempotent.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        bucket_keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        staging: str,
+        buckets: int = 64,
+    ) -> None:
+        self.path = path.rstrip("/")
+        self.bucket_keys = list(bucket_keys)
+        self.merge = merge
+        self.staging = staging.rstrip("/")
+        self.buckets = buckets
+
+    def _existing(self, spark: SparkSession, touched: list[int]) -> DataFrame | None:
+        try:
+            table = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return table.where(F.col(BUCKET).isin(touched))
+
+    def _stage(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self.staging}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.parquet(path)
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Overwrite the bucket folders present in ``rows`` (with ``bucket``)."""
+        spark = rows.sparkSession
+        merged_path = f"{self.staging}/merged"
+        # No repartition by bucket: a bucket holding a hot key would then be
+        # written by one task. The merge's own shuffle spreads the rows.
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(merged_path)
+        spark.read.parquet(merged_path).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(BUCKET).parquet(self.path)
+
+    def upsert(self, rows: DataFrame) -> list[int]:
+        """Merge ``rows`` into the table; returns the buckets rewritten."""
+        spark = rows.sparkSession
+        new = self._stage(rows.withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets)), "new")
+        # At most `buckets` small integers reach the driver.
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
+        old = self._existing(spark, touched)
+        fresh = new.drop(BUCKET)
+        both = fresh if old is None else old.drop(BUCKET).unionByName(fresh)
+        merged = self.merge(both).withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets))
+        self._replace(merged)
+        return touched
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Replace whole buckets with ``rows`` (recomputed elsewhere)."""
+        self._replace(rows.withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current table without the bucket column (empty tables raise)."""
+        return spark.read.parquet(self.path).drop(BUCKET)
+
+    def read_buckets(self, spark: SparkSession, touched: list[int]) -> DataFrame:
+        return spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))

@@ -1,0 +1,72 @@
+"""Streaming download ledger: attempt rows in, per-episode outcome kept current.
+
+Two tables, both bucketed by episode id so that all attempts of an episode
+live in one bucket:
+
+- ``attempts``: every distinct attempt, copies (same attempt_id) collapsed.
+  A copy arriving in a later batch, or a late row with an older time, merges
+  into the same set.
+- ``outcome``: the batch ledger rule applied to the attempts of the buckets a
+  micro-batch touched, replacing those buckets. The outcome is recomputed
+  from the attempt set, never incremented, so it cannot double count when a
+  batch is replayed after a stop.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from parlance.operators.downloads import retry_outcome, unique_attempts
+from parlance.streaming.keyed_table import KeyedTable
+from parlance.streaming.source import run_available, stream_parquet
+
+ATTEMPT_COLUMNS = (
+    "attempt_id", "episode_id", "url", "attempt_no", "attempted_at", "http_status", "bytes", "error",
+)
+
+
+@dataclass
+class FetchLedger:
+    """Locations of the attempt and outcome tables and of the checkpoint."""
+
+    attempts_path: str
+    outcome_path: str
+    checkpoint: str
+    buckets: int = 64
+
+    def tables(self) -> tuple[KeyedTable, KeyedTable]:
+        attempts = KeyedTable(
+            self.attempts_path, ["episode_id"], unique_attempts,
+            f"{self.checkpoint}/staging/attempts", self.buckets,
+        )
+        outcome = KeyedTable(
+            self.outcome_path, ["episode_id"], lambda d: d,
+            f"{self.checkpoint}/staging/outcome", self.buckets,
+        )
+        return attempts, outcome
+
+    def handle_batch(self, log_rows: DataFrame, batch_id: int) -> None:
+        attempts, outcome = self.tables()
+        touched = attempts.upsert(log_rows.select(*ATTEMPT_COLUMNS))
+        if touched:
+            held = attempts.read_buckets(log_rows.sparkSession, touched).drop("bucket")
+            outcome.replace_buckets(retry_outcome(held))
+
+    def run(self, spark: SparkSession, log_path: str, max_files: int | None = None) -> None:
+        """Take in every fetch-log file not yet seen under ``log_path``."""
+        stream = stream_parquet(spark, log_path, max_files=max_files)
+        run_available(stream, f"{self.checkpoint}/stream", self.handle_batch)
+
+    def outcome(self, spark: SparkSession) -> DataFrame:
+        try:
+            return self.tables()[1].read(spark).select(
+                "episode_id", "attempts", "errors", "last_ok_at", "last_ok_bytes", "state"
+            )
+        except AnalysisException:
+            return spark.createDataFrame(
+                [], "episode_id bigint, attempts bigint, errors bigint, "
+                "last_ok_at timestamp_ntz, last_ok_bytes bigint, state string",
+            )

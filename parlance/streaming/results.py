@@ -1,0 +1,54 @@
+"""Incremental results table: recogniser outputs in, one result per model
+and audio file kept, the first one written.
+
+The merge is the batch rule itself (earliest written, ties by smaller
+output id) applied to the held rows plus the new ones, so a late row with an
+earlier write time still replaces the held one, exact copies collapse, and a
+replayed batch changes nothing. Each micro-batch is committed to the table
+before the stream records it as done.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from parlance.operators.transcripts import results_upsert
+from parlance.streaming.keyed_table import KeyedTable
+from parlance.streaming.source import run_available, stream_parquet
+
+RESULT_COLUMNS = ("model", "audio_file", "output_id", "written_at", "raw_text", "token_ids")
+
+
+@dataclass
+class ResultsIngest:
+    """Location of the results table and of the stream's checkpoint."""
+
+    results_path: str
+    checkpoint: str
+    buckets: int = 64
+
+    def table(self) -> KeyedTable:
+        return KeyedTable(
+            self.results_path, ["model", "audio_file"], results_upsert,
+            f"{self.checkpoint}/staging/results", self.buckets,
+        )
+
+    def handle_batch(self, outputs: DataFrame, batch_id: int) -> None:
+        self.table().upsert(outputs.select(*RESULT_COLUMNS))
+
+    def run(self, spark: SparkSession, outputs_path: str, max_files: int | None = None) -> None:
+        """Take in every result file not yet seen under ``outputs_path``."""
+        stream = stream_parquet(spark, outputs_path, max_files=max_files)
+        run_available(stream, f"{self.checkpoint}/stream", self.handle_batch)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        try:
+            return self.table().read(spark).select(*RESULT_COLUMNS)
+        except AnalysisException:
+            return spark.createDataFrame(
+                [], "model string, audio_file string, output_id bigint, "
+                "written_at timestamp_ntz, raw_text string, token_ids array<int>",
+            )
