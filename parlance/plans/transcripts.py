@@ -76,6 +76,11 @@ def transcripts_wide(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decoder_prompt_ids(spark: SparkSession, root: str) -> DataFrame:
+    outputs = _outputs(spark, root)
+    return ops.decoder_prompt_ids(outputs, ops.prompt_text_ids(outputs))
+
+
 def checkpoint_marks(spark: SparkSession, root: str) -> DataFrame:
     return ops.checkpoint_marks(_outputs(spark, root))
 
@@ -175,3 +180,16 @@ SELECT model, CAST(hour AS TIMESTAMP) AS hour, added, CAST(cum AS BIGINT) AS cum
        floor(cum / 100) > floor((cum - added) / 100) AS crossed
 FROM c
 """
+
+DECODER_PROMPT_IDS_SQL = f"""
+WITH rows AS (SELECT * FROM {_UNIQUE_OUTPUTS} WHERE token_ids IS NOT NULL),
+prompt AS (
+  SELECT coalesce(list_filter(arg_min(token_ids, (written_at, output_id)), lambda t: t < 50257),
+                  []::INTEGER[]) AS p
+  FROM rows WHERE model = 'asr-yue'
+)
+SELECT output_id, model, audio_file,
+  CAST([50258, coalesce(list_filter(token_ids, lambda t: t BETWEEN 50259 AND 50357)[1], 50259), 50359, 50363]
+       || p || [220] AS INTEGER[]) AS decoder_input_ids
+FROM rows, prompt
+"""

@@ -48,6 +48,7 @@ ALL: dict[str, str] = {
     "token_asr_results": transcripts.TOKEN_ASR_RESULTS_SQL,
     "transcripts_wide": transcripts.TRANSCRIPTS_WIDE_SQL,
     "checkpoint_marks": transcripts.CHECKPOINT_MARKS_SQL,
+    "decoder_prompt_ids": transcripts.DECODER_PROMPT_IDS_SQL,
     "arpa_load": lm.ARPA_LOAD_SQL,
     "lm_topk_candidates": lm.LM_TOPK_CANDIDATES_SQL,
     "lm_start_gate": lm.LM_START_GATE_SQL,
