@@ -64,22 +64,23 @@ def best_candidates(steps: DataFrame) -> DataFrame:
     """Per step, each candidate token once with its highest non-NaN score,
     sorted by score descending then token; in ``cands array<struct>``.
 
-    Sorting uses the natural order of structs (no comparator lambda), and
-    each intermediate array is its own column so it is computed once per
-    row, not once per element inside the next lambda.
+    Sorting is ``sort_array`` on the natural order of structs (no comparator
+    lambda, so it is generated code), and each intermediate array is its own
+    column so it is computed once per row, not once per element inside the
+    next lambda.
     """
     pairs = F.arrays_zip(
         F.col("cand_tokens").alias("token"), F.col("cand_scores").alias("score")
     )
     finite = F.filter(pairs, lambda p: ~F.isnan(p["score"]) & p["score"].isNotNull())
-    by_token = F.array_sort(
+    by_token = F.sort_array(
         F.transform(finite, lambda p: F.struct(p["token"].alias("token"), (-p["score"]).alias("ns")))
     )
     uniq = F.filter(
         "_by_token",
         lambda x, i: (i == 0) | (F.get(F.col("_by_token"), i - 1)["token"] != x["token"]),
     )
-    ranked = F.array_sort(
+    ranked = F.sort_array(
         F.transform("_uniq", lambda x: F.struct(x["ns"].alias("ns"), x["token"].alias("token")))
     )
     cands = F.transform(
@@ -97,7 +98,11 @@ def best_candidates(steps: DataFrame) -> DataFrame:
 def lm_topk_candidates(steps: DataFrame, k: int = TOP_K) -> DataFrame:
     """Best ``k`` tokens per step by model score (NaN never chosen)."""
     top = best_candidates(steps).select("step_id", F.slice("cands", 1, k).alias("top"))
-    return top.select("step_id", F.posexplode("top").alias("pos", "c")).select(
+    # The outer form: a plain explode makes the optimizer infer a
+    # ``size(top) > 0`` filter and push it below the projections, which
+    # copies the whole candidate ranking into that filter a second time.
+    exploded = top.select("step_id", F.posexplode_outer("top").alias("pos", "c"))
+    return exploded.where(F.col("c").isNotNull()).select(
         "step_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("c.token").cast("int").alias("token"),
@@ -122,39 +127,42 @@ def _known_words(model: DataFrame) -> DataFrame:
     return model.where(F.size("ids") == 1).select(F.get("ids", 0).alias("w"))
 
 
-def map_unknown(df: DataFrame, model: DataFrame, col: str, is_array: bool) -> DataFrame:
-    """Replace ids that are not model unigrams by ``<unk>`` in column ``col``."""
-    known = _known_words(model)
+def _known_table(model: DataFrame) -> DataFrame:
+    """Known word ids with a ``_hit`` flag, broadcast when the unigram set is
+    at most ``UNIGRAM_BROADCAST_MAX_ROWS`` (checked), else joined by shuffle.
+
+    A hash join, not a map column: a Spark map lookup scans its keys, which
+    for a large vocabulary costs a scan per looked-up word.
+    """
+    known = _known_words(model).withColumn("_hit", F.lit(True))
     n = known.limit(UNIGRAM_BROADCAST_MAX_ROWS + 1).count()
-    if n <= UNIGRAM_BROADCAST_MAX_ROWS:
-        kmap = known.agg(
-            F.map_from_arrays(F.collect_list("w"), F.collect_list(F.lit(True))).alias("_known")
-        ).withColumn("_k", F.lit(0))
-        joined = df.withColumn("_k", F.lit(0)).join(F.broadcast(kmap), "_k")
-
-        def fix(x: Column) -> Column:
-            return F.when(F.try_element_at(F.col("_known"), x).isNotNull(), x).otherwise(F.lit(UNK_ID))
-
-        new = F.transform(col, fix) if is_array else fix(F.col(col))
-        return joined.withColumn(col, new).drop("_k", "_known")
-    # Large vocabulary: explode and join instead of shipping a map.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    return F.broadcast(known) if n <= UNIGRAM_BROADCAST_MAX_ROWS else known
+
+
+def map_unknown(
+    df: DataFrame, model: DataFrame, col: str, is_array: bool, key: str | None = None
+) -> DataFrame:
+    """Replace ids that are not model unigrams by ``<unk>`` in column ``col``.
+
+    For an array column, ``key`` must identify rows uniquely: the elements are
+    exploded with their positions, looked up, and put back in order per key.
+    """
+    known = _known_table(model).withColumnRenamed("w", "_w")
     if not is_array:
-        hit = known.withColumn("_hit", F.lit(True)).withColumnRenamed("w", col)
-        out = keyed.join(hit, col, "left")
-        return out.withColumn(col, F.when(F.col("_hit"), F.col(col)).otherwise(F.lit(UNK_ID))).drop(
-            "_hit", "_row"
-        )
-    ex = keyed.select("_row", F.posexplode(col).alias("_p", "w"))
-    hit = known.withColumn("_hit", F.lit(True))
-    fixed = ex.join(hit, "w", "left").select(
-        "_row", F.struct("_p", F.when(F.col("_hit"), F.col("w")).otherwise(F.lit(UNK_ID)).alias("w")).alias("e")
+        out = df.join(known, df[col] == known["_w"], "left")
+        return out.withColumn(
+            col, F.when(F.col("_hit"), F.col(col)).otherwise(F.lit(UNK_ID)).cast("int")
+        ).drop("_w", "_hit")
+    ex = df.select(key, F.posexplode(col).alias("_p", "_x"))
+    fixed = ex.join(known, ex["_x"] == known["_w"], "left").select(
+        key,
+        F.struct("_p", F.when(F.col("_hit"), F.col("_x")).otherwise(F.lit(UNK_ID)).alias("w")).alias("e"),
     )
-    back = fixed.groupBy("_row").agg(F.array_sort(F.collect_list("e")).alias("_e"))
-    out = keyed.join(back, "_row", "left").withColumn(
+    back = fixed.groupBy(key).agg(F.sort_array(F.collect_list("e")).alias("_e"))
+    out = df.join(back, key, "left").withColumn(
         col, F.coalesce(F.transform("_e", lambda e: e["w"]), F.array().cast("array<int>"))
     )
-    return out.drop("_row", "_e")
+    return out.drop("_e")
 
 
 def lookup_context(history: Column, order: int) -> Column:
@@ -208,10 +216,12 @@ def ngram_backoff_score(
     """LM log10 score of each top-k candidate of each gated step."""
     order = model_order(model)
     gate = lm_start_gate(steps, start).where("gated")
-    gate = map_unknown(gate, model, "context", is_array=True)
-    gate = gate.withColumn(
-        "ctx", lookup_context(F.concat(F.array(F.lit(BOS_ID)), F.col("context")), order)
-    ).select("step_id", "ctx")
+    # Only the last order-1 ids are looked up; mapping is per element, so
+    # they are cut first and then mapped.
+    gate = gate.select(
+        "step_id", lookup_context(F.concat(F.array(F.lit(BOS_ID)), F.col("context")), order).alias("ctx")
+    )
+    gate = map_unknown(gate, model, "ctx", is_array=True, key="step_id")
     top = lm_topk_candidates(steps, k).select("step_id", "token")
     rows = top.join(gate, "step_id").withColumn("w", F.col("token"))
     rows = map_unknown(rows, model, "w", is_array=False)
@@ -240,7 +250,9 @@ def prefix_score_dedupe(steps: DataFrame, model: DataFrame, start: int = START_T
     order = model_order(model)
     gate = lm_start_gate(steps, start).where("gated")
     shared = gate.groupBy("context").agg(F.count(F.lit(1)).alias("steps"))
-    mapped = map_unknown(shared.withColumn("mapped", F.col("context")), model, "mapped", is_array=True)
+    mapped = map_unknown(
+        shared.withColumn("mapped", F.col("context")), model, "mapped", is_array=True, key="context"
+    )
     scores = _context_scores(mapped.select("context", "mapped"), model, order)
     return shared.join(scores, "context").select("context", "prefix_lm", F.col("steps").cast("bigint"))
 

@@ -34,7 +34,7 @@ SILENCE_SAMPLES = 8_000
 
 def _ordered_concat(parts: Column, key: str, value: str) -> Column:
     """Concatenate ``value`` arrays of collected structs in ``key`` order."""
-    return F.flatten(F.transform(F.array_sort(parts), lambda p: p[value]))
+    return F.flatten(F.transform(F.sort_array(parts), lambda p: p[value]))
 
 
 # --- channels ---------------------------------------------------------------
@@ -52,7 +52,7 @@ def channel_select(frames: DataFrame, channel: int = 0) -> DataFrame:
 def mono_mixdown(frames: DataFrame) -> DataFrame:
     """Per (audio_id, frame_no): the per-sample mean over the channels, in double."""
     grouped = frames.groupBy("audio_id", "frame_no").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("channel", "samples")))).alias("chs")
+        F.sort_array(F.array_distinct(F.collect_list(F.struct("channel", "samples")))).alias("chs")
     )
     n_ch = F.size("chs")
     first = F.col("chs")[0]["samples"]
@@ -155,7 +155,7 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
     grouped = spread.groupBy("audio_id", "f").agg(
         F.first("r").alias("r"),
         F.first("jmax").alias("jmax"),
-        F.array_sort(F.array_distinct(F.collect_list("x"))).alias("xs"),
+        F.sort_array(F.array_distinct(F.collect_list("x"))).alias("xs"),
     )
     base = F.col("xs")[0]["frame_no"] * FRAME
     flat = F.flatten(F.transform("xs", lambda x: x["samples"]))

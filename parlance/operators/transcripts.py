@@ -78,7 +78,7 @@ def decode_tokens(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     exploded = rows.select("output_id", F.posexplode("token_ids").alias("pos", "token_id"))
     looked = exploded.join(lookup, "token_id", "left")
     per_row = looked.groupBy("output_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token_id", "piece", "special"))).alias("_seq")
+        F.sort_array(F.collect_list(F.struct("pos", "token_id", "piece", "special"))).alias("_seq")
     )
     bad = F.transform(F.filter("_seq", lambda e: e["piece"].isNull()), lambda e: e["token_id"])
     text = F.array_join(

@@ -21,7 +21,7 @@ from parlance.operators import signal as sig
 from parlance.operators.baseline_models import LevelRecogniser, MovingAverageSeparator, PeakNormaliser
 from parlance.operators.batches import fixed_size_batches
 from parlance.plans.signal import chunks
-from parlance.session import checkpoint_dir, output_dir
+from parlance.session import materialize, output_dir
 from parlance.sources.tables import read_table
 
 # Blocks of 150 frames (60,000 samples, 3.75 s at 16 kHz) per separation call.
@@ -29,12 +29,6 @@ SEPARATION_BLOCK_FRAMES = 150
 RECOGNITION_BATCH = 64
 
 
-def _staged(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def vocals_from_stems(stems: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(vocals frames of recordings whose blocks all succeeded, failed ids)."""
     failed = stems.where(F.col("error").isNotNull()).select("audio_id").distinct()
@@ -54,7 +48,7 @@ def stem_split(
 ) -> DataFrame:
     """Vocals of every recording; a recording with a failing block yields nothing."""
     mono = sig.mono_mixdown(read_table(spark, root, "frames"))
-    stems = _staged(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
+    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
     return vocals_from_stems(stems)[0]
 
 
@@ -84,7 +78,7 @@ def vocals_job(
         pass
     frames = read_table(spark, root, "frames").join(todo.select("audio_id"), "audio_id", "left_semi")
     mono = sig.mono_16k(frames, recordings)
-    stems = _staged(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
+    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
     vocals, failed = vocals_from_stems(stems)
     vocals.write.mode("append").parquet(table)
     failed.write.mode("overwrite").parquet(output_dir(spark, "vocals_failed", root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parlance.operators import lm as ops
+from parlance.session import materialize
 from parlance.sources.arpa import load_arpa
 from parlance.sources.tables import read_table
 
@@ -18,7 +19,9 @@ def arpa_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, root: str) -> DataFrame:
-    return ops.model_table(arpa_load(spark, root))
+    """The model keyed by word ids, parsed once and written to the checkpoint
+    folder: the scoring joins and size checks read it several times."""
+    return materialize(ops.model_table(arpa_load(spark, root)))
 
 
 def lm_topk_candidates(spark: SparkSession, root: str) -> DataFrame:

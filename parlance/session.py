@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "parlance.output.dir"
 
@@ -61,3 +61,13 @@ def stream_checkpoint(spark: SparkSession, name: str, source: str | None = None)
         tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
         name = f"{name}-{tag}"
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Cuts the lineage, so later actions and a lost executor read the written
+    rows instead of recomputing them (reliable checkpoint, never local).
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
