@@ -30,6 +30,8 @@ MIN_GAP_SAMPLES = 1_600
 PROMPT_AUDIO_ID = 5
 PROMPT_FRAMES = 20
 SILENCE_SAMPLES = 8_000
+# Frames per block for the two-level scans over run boundaries.
+RUN_BLOCK_FRAMES = 8_192
 
 
 def _ordered_concat(parts: Column, key: str, value: str) -> Column:
@@ -202,13 +204,22 @@ def frame_energy(mono: DataFrame, threshold: float = ENERGY_THRESHOLD) -> DataFr
     ).withColumn("active", F.col("rms") >= threshold)
 
 
-def speech_runs(energy: DataFrame) -> DataFrame:
+def _blocks_window(*order: str) -> Window:
+    """Window over per-block summary rows of one recording (one row per block
+    that has boundaries, so a long recording gives few rows)."""
+    return Window.partitionBy("audio_id").orderBy(*order)
+
+
+def speech_runs(energy: DataFrame, block: int = RUN_BLOCK_FRAMES) -> DataFrame:
     """Maximal runs of consecutive active frames: ``(audio_id, first, last, n_last)``.
 
     A frame starts a run when the frame before it is not active and ends one
     when the frame after it is not; both facts come from one aggregation of
-    each active frame with its two neighbours' keys. Starts are paired with
-    their ends by ``lead`` over boundary rows only, not over all frames.
+    each active frame with its two neighbours' keys, no window. Starts are
+    paired with ends in two levels so no task holds all boundaries of a long
+    recording: inside each block of ``block`` frames by ``lead``, and a start
+    whose run ends in a later block takes the first end of the nearest later
+    block that has one, found over one summary row per block.
     """
     act = energy.where("active").select("audio_id", "frame_no", "n")
     marks = act.select(
@@ -229,10 +240,23 @@ def speech_runs(energy: DataFrame) -> DataFrame:
     )
     starts = flags.where("is_self and not has_prev").select("audio_id", "f", F.lit(0).alias("kind"), "n")
     ends = flags.where("is_self and not has_next").select("audio_id", "f", F.lit(1).alias("kind"), "n")
-    bounds = starts.unionByName(ends)
-    w = Window.partitionBy("audio_id").orderBy("f", "kind")
-    paired = bounds.withColumn("last", F.lead("f").over(w)).withColumn("n_last", F.lead("n").over(w))
-    return paired.where("kind = 0").select(
+    bounds = starts.unionByName(ends).withColumn("blk", F.floor(F.col("f") / block))
+    inside = Window.partitionBy("audio_id", "blk").orderBy("f", "kind")
+    paired = bounds.withColumn("last", F.lead("f").over(inside)).withColumn(
+        "n_last", F.lead("n").over(inside)
+    ).where("kind = 0")
+    first_end = bounds.groupBy("audio_id", "blk").agg(
+        F.min(F.when(F.col("kind") == 1, F.struct("f", "n"))).alias("fe")
+    )
+    later = _blocks_window("blk").rowsBetween(1, Window.unboundedFollowing)
+    carry = first_end.select(
+        "audio_id", "blk", F.first("fe", ignorenulls=True).over(later).alias("next_end")
+    )
+    closed = paired.where(F.col("last").isNotNull())
+    opened = paired.where(F.col("last").isNull()).join(carry, ["audio_id", "blk"]).select(
+        "audio_id", "f", F.col("next_end.f").alias("last"), F.col("next_end.n").alias("n_last")
+    )
+    return closed.select("audio_id", "f", "last", "n_last").unionByName(opened).select(
         "audio_id", F.col("f").alias("first"), "last", "n_last"
     )
 
@@ -241,23 +265,45 @@ def speech_segments(
     energy: DataFrame,
     min_speech: int = MIN_SPEECH_FRAMES,
     min_gap: int = MIN_GAP_SAMPLES,
+    block: int = RUN_BLOCK_FRAMES,
 ) -> DataFrame:
     """Numbered half-open speech segments ``[start, end)`` in samples.
 
     Runs shorter than ``min_speech`` frames are dropped first; kept runs
-    closer than ``min_gap`` samples are then merged, transitively.
+    closer than ``min_gap`` samples are then merged, transitively. The merge
+    is a running count of "starts a new segment" flags, computed in two
+    levels like the runs: inside blocks of ``block`` frames, with the previous
+    block's last end and the count of earlier blocks carried over one summary
+    row per block. Segments are then ``min(start), max(end)`` per number, an
+    aggregation that combines partially even when one segment is long.
     """
-    runs = speech_runs(energy).where(F.col("last") - F.col("first") + 1 >= min_speech)
+    runs = speech_runs(energy, block).where(F.col("last") - F.col("first") + 1 >= min_speech)
     runs = runs.select(
         "audio_id",
         (F.col("first") * FRAME).alias("start"),
         (F.col("last") * FRAME + F.col("n_last")).alias("end"),
+        F.floor(F.col("first") / block).alias("blk"),
+    )
+    per_block = runs.groupBy("audio_id", "blk").agg(F.max("end").alias("last_end"))
+    before = per_block.select(
+        "audio_id", "blk", F.lag("last_end").over(_blocks_window("blk")).alias("prev_block_end")
+    )
+    inside = Window.partitionBy("audio_id", "blk").orderBy("start")
+    prev = F.coalesce(F.lag("end").over(inside), F.col("prev_block_end"))
+    gap = F.col("start") - prev
+    flagged = runs.join(before, ["audio_id", "blk"]).withColumn(
+        "_new", F.when(prev.isNull() | (gap >= min_gap), 1).otherwise(0)
+    )
+    counted = flagged.withColumn(
+        "_in", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    totals = flagged.groupBy("audio_id", "blk").agg(F.sum("_new").alias("_tot"))
+    earlier = _blocks_window("blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "audio_id", "blk", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off")
     )
-    w = Window.partitionBy("audio_id").orderBy("start")
-    gap = F.col("start") - F.lag("end").over(w)
-    new = F.when(gap.isNull() | (gap >= min_gap), 1).otherwise(0)
-    grouped = runs.withColumn("_new", new).withColumn(
-        "_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    grouped = counted.join(offsets, ["audio_id", "blk"]).withColumn(
+        "_grp", F.col("_off") + F.col("_in")
     )
     return grouped.groupBy("audio_id", "_grp").agg(
         F.min("start").alias("start"), F.max("end").alias("end")
