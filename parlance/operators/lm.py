@@ -26,6 +26,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parlance.session import materialize
+
 START_TOKEN = 50363
 TOP_K = 10
 ALPHA = 0.25
@@ -210,21 +212,58 @@ def score_pairs(pairs: DataFrame, model: DataFrame) -> DataFrame:
     return per_pair.withColumn("_km", km).select("ctx", "w", (lp + bo).alias("lm"))
 
 
-def ngram_backoff_score(
+def map_positions(df: DataFrame, model: DataFrame, col: str, width: int) -> DataFrame:
+    """Map the elements of a short array ``col`` (at most ``width`` long) to
+    ``<unk>`` when they are not model unigrams: one hash join per position,
+    so rows are neither exploded nor regrouped. ``width`` is the model order
+    minus one, a small bound."""
+    if width <= 0:
+        return df.withColumn(col, F.array().cast("array<int>"))
+    known = _known_table(model)
+    out = df
+    for j in range(width):
+        kj = known.select(F.col("w").alias(f"_w{j}"), F.col("_hit").alias(f"_h{j}"))
+        out = out.join(kj, F.get(out[col], j) == kj[f"_w{j}"], "left")
+    mapped = F.array(
+        *[F.when(F.col(f"_h{j}"), F.get(F.col(col), j)).otherwise(F.lit(UNK_ID)) for j in range(width)]
+    )
+    helpers = [f"_w{j}" for j in range(width)] + [f"_h{j}" for j in range(width)]
+    return out.withColumn(col, F.slice(mapped, 1, F.size(col)).cast("array<int>")).drop(*helpers)
+
+
+def scoring_rows(
     steps: DataFrame, model: DataFrame, k: int = TOP_K, start: int = START_TOKEN
 ) -> DataFrame:
-    """LM log10 score of each top-k candidate of each gated step."""
+    """``(step_id, token, ctx, w)``: the top ``k`` candidates of gated steps
+    with the lookup context (last order-1 ids after ``<s>``) and the word,
+    unknown ids mapped to ``<unk>``.
+
+    One pass over the steps: gate, context and top k are array functions in
+    the row. The result is small (k rows per gated step) and read twice
+    (distinct pairs to score, and the join back), so it is written once.
+    """
     order = model_order(model)
-    gate = lm_start_gate(steps, start).where("gated")
-    # Only the last order-1 ids are looked up; mapping is per element, so
-    # they are cut first and then mapped.
-    gate = gate.select(
-        "step_id", lookup_context(F.concat(F.array(F.lit(BOS_ID)), F.col("context")), order).alias("ctx")
+    p = F.array_position("prefix_ids", start)
+    gated = (p > 0) & (F.size("prefix_ids") > p)
+    context = F.slice("prefix_ids", p + 1, F.size("prefix_ids") - p)
+    ctx = lookup_context(F.concat(F.array(F.lit(BOS_ID)), context), order)
+    per_step = (
+        best_candidates(steps.where(gated))
+        .select("step_id", ctx.cast("array<int>").alias("ctx"), F.slice("cands", 1, k).alias("top"))
     )
-    gate = map_unknown(gate, model, "ctx", is_array=True, key="step_id")
-    top = lm_topk_candidates(steps, k).select("step_id", "token")
-    rows = top.join(gate, "step_id").withColumn("w", F.col("token"))
-    rows = map_unknown(rows, model, "w", is_array=False)
+    rows = per_step.select("step_id", "ctx", F.posexplode_outer("top").alias("pos", "c")).where(
+        F.col("c").isNotNull()
+    ).select("step_id", F.col("c.token").cast("int").alias("token"), "ctx")
+    rows = map_positions(rows, model, "ctx", order - 1)
+    rows = map_unknown(rows.withColumn("w", F.col("token")), model, "w", is_array=False)
+    return materialize(rows)
+
+
+def ngram_backoff_score(
+    steps: DataFrame, model: DataFrame, k: int = TOP_K, start: int = START_TOKEN
+) -> DataFrame:
+    """LM log10 score of each top-k candidate of each gated step."""
+    rows = scoring_rows(steps, model, k, start)
     scored = score_pairs(rows.select("ctx", "w"), model)
     return rows.join(scored, ["ctx", "w"]).select("step_id", "token", "lm")
 
@@ -249,7 +288,9 @@ def prefix_score_dedupe(steps: DataFrame, model: DataFrame, start: int = START_T
     """Each distinct gated context scored once, with how many steps share it."""
     order = model_order(model)
     gate = lm_start_gate(steps, start).where("gated")
-    shared = gate.groupBy("context").agg(F.count(F.lit(1)).alias("steps"))
+    # Distinct contexts with their step counts: far fewer rows than steps,
+    # read by several branches below, so written once.
+    shared = materialize(gate.groupBy("context").agg(F.count(F.lit(1)).alias("steps")))
     mapped = map_unknown(
         shared.withColumn("mapped", F.col("context")), model, "mapped", is_array=True, key="context"
     )
@@ -279,19 +320,20 @@ def lm_shallow_fusion(
     ``lm = 0`` outside the top ``k``; other steps keep the model score.
     """
     pairs = F.arrays_zip(F.col("cand_tokens").alias("token"), F.col("cand_scores").alias("score"))
-    cands = steps.select("step_id", F.explode(pairs).alias("p")).select(
-        "step_id", F.col("p.token").alias("token"), F.col("p.score").cast("double").alias("score")
+    p = F.array_position("prefix_ids", start)
+    gated = (p > 0) & (F.size("prefix_ids") > p)
+    cands = steps.select("step_id", gated.alias("gated"), F.explode(pairs).alias("p")).select(
+        "step_id", "gated", F.col("p.token").alias("token"), F.col("p.score").cast("double").alias("score")
     )
     best = cands.groupBy("step_id", "token").agg(
         F.max(F.when(~F.isnan("score"), F.col("score"))).alias("_s"),
-        F.count(F.lit(1)).alias("_n"),
+        F.first("gated").alias("gated"),
     )
     best = best.select(
-        "step_id", "token", F.coalesce("_s", F.lit(float("nan"))).alias("score")
+        "step_id", "token", "gated", F.coalesce("_s", F.lit(float("nan"))).alias("score")
     )
-    gate = lm_start_gate(steps, start).select("step_id", "gated")
     lm = ngram_backoff_score(steps, model, k, start)
-    rows = best.join(gate, "step_id").join(lm, ["step_id", "token"], "left")
+    rows = best.join(lm, ["step_id", "token"], "left")
     lm_val = F.when(F.col("gated"), F.coalesce("lm", F.lit(0.0))).otherwise(F.lit(0.0))
     fused = F.when(
         F.col("gated"), F.col("score") + (F.lit(alpha) * F.col("lm_v") * F.lit(LN10) + FUSION_OFFSET)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parlance.functions.paths import base_name, chunk_file_name, stem
+from parlance.session import materialize
 
 FRAME = 400
 TARGET_RATE = 16_000
@@ -215,8 +216,10 @@ def speech_runs(energy: DataFrame, block: int = RUN_BLOCK_FRAMES) -> DataFrame:
 
     A frame starts a run when the frame before it is not active and ends one
     when the frame after it is not; both facts come from one aggregation of
-    each active frame with its two neighbours' keys, no window. Starts are
-    paired with ends in two levels so no task holds all boundaries of a long
+    each active frame with its two neighbours' keys, no window. The
+    boundaries (two rows per run) are written to the checkpoint folder once,
+    as several branches read them. Starts are paired with ends in two levels
+    so no task holds all boundaries of a long
     recording: inside each block of ``block`` frames by ``lead``, and a start
     whose run ends in a later block takes the first end of the nearest later
     block that has one, found over one summary row per block.
@@ -238,9 +241,20 @@ def speech_runs(energy: DataFrame, block: int = RUN_BLOCK_FRAMES) -> DataFrame:
         F.max(F.col("kind") == 2).alias("has_next"),
         F.max("n").alias("n"),
     )
-    starts = flags.where("is_self and not has_prev").select("audio_id", "f", F.lit(0).alias("kind"), "n")
-    ends = flags.where("is_self and not has_next").select("audio_id", "f", F.lit(1).alias("kind"), "n")
-    bounds = starts.unionByName(ends).withColumn("blk", F.floor(F.col("f") / block))
+    edge = F.filter(
+        F.array(
+            F.when(~F.col("has_prev"), F.struct(F.lit(0).alias("kind"), F.col("n"))),
+            F.when(~F.col("has_next"), F.struct(F.lit(1).alias("kind"), F.col("n"))),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    # Boundaries are a small table (two rows per run) read by several
+    # branches below; written once so the frames are shuffled only once.
+    bounds = materialize(
+        flags.where("is_self")
+        .select("audio_id", "f", F.explode(edge).alias("e"))
+        .select("audio_id", "f", "e.kind", "e.n", F.floor(F.col("f") / block).alias("blk"))
+    )
     inside = Window.partitionBy("audio_id", "blk").orderBy("f", "kind")
     paired = bounds.withColumn("last", F.lead("f").over(inside)).withColumn(
         "n_last", F.lead("n").over(inside)
