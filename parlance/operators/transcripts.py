@@ -64,21 +64,29 @@ def tagged_asr_results(upserted: DataFrame) -> DataFrame:
 
 
 def decode_tokens(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Add ``text`` (non-special pieces in order) and ``bad_ids`` (ids not in vocab).
+    """``(output_id, audio_file, model, text, bad_ids)`` of every row:
+    ``text`` = non-special pieces in order, ``bad_ids`` = ids not in vocab.
 
-    Token ids are exploded with their positions and looked up by an equi-join;
-    the vocabulary is broadcast only after its size is checked to be under
+    Token ids are exploded with their positions (the outer form, so a row
+    with no ids still yields one row) and looked up by an equi-join; the
+    vocabulary is broadcast only after its size is checked to be under
     ``VOCAB_BROADCAST_MAX_ROWS``, otherwise the join is left to a shuffle.
-    Each result is regrouped by output_id: a group is one token sequence.
+    Each result is regrouped by output_id (one token sequence per group),
+    carrying its file and model, so the rows are read once.
     """
     size = vocab.limit(VOCAB_BROADCAST_MAX_ROWS + 1).count()
     lookup = vocab.select("token_id", "piece", "special")
     if size <= VOCAB_BROADCAST_MAX_ROWS:
         lookup = F.broadcast(lookup)
-    exploded = rows.select("output_id", F.posexplode("token_ids").alias("pos", "token_id"))
+    exploded = rows.select(
+        "output_id", "audio_file", "model", F.posexplode_outer("token_ids").alias("pos", "token_id")
+    )
     looked = exploded.join(lookup, "token_id", "left")
+    token = F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id", "piece", "special"))
     per_row = looked.groupBy("output_id").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "token_id", "piece", "special"))).alias("_seq")
+        F.first("audio_file").alias("audio_file"),
+        F.first("model").alias("model"),
+        F.sort_array(F.collect_list(token)).alias("_seq"),
     )
     bad = F.transform(F.filter("_seq", lambda e: e["piece"].isNull()), lambda e: e["token_id"])
     text = F.array_join(
@@ -87,12 +95,7 @@ def decode_tokens(rows: DataFrame, vocab: DataFrame) -> DataFrame:
         ),
         "",
     )
-    decoded = per_row.select("output_id", bad.alias("bad_ids"), text.alias("text"))
-    return (
-        rows.join(decoded, "output_id", "left")
-        .withColumn("bad_ids", F.coalesce("bad_ids", F.array().cast("array<int>")))
-        .withColumn("text", F.coalesce("text", F.lit("")))
-    )
+    return per_row.select("output_id", "audio_file", "model", text.alias("text"), bad.alias("bad_ids"))
 
 
 def _token_rows(asr_outputs: DataFrame) -> DataFrame:
