@@ -99,33 +99,57 @@ def media_name_parts(episodes: DataFrame) -> DataFrame:
     return named.select("eid", "file_name", extension(F.col("file_name")).alias("ext"))
 
 
-def artifact_paths(episodes: DataFrame) -> DataFrame:
-    """Raw download path and 16 kHz mono path of each episode.
+def episode_paths(episodes: DataFrame) -> DataFrame:
+    """``(eid, pid, url, raw_path, path_16k)`` of every episode with a media URL.
 
     The 16 kHz path swaps the folder and replaces every occurrence of the
     extension with '.mp3'; with no extension '.mp3' is appended.
     """
     with_ext = episodes.where(F.col("mediafile").isNotNull()).select(
-        "eid", "pid", extension(base_name(F.col("mediafile"))).alias("ext")
+        "eid", "pid", F.col("mediafile").alias("url"),
+        extension(base_name(F.col("mediafile"))).alias("ext"),
     )
     raw = F.concat(F.lit("audios/"), F.col("pid"), F.lit("-"), F.col("eid"), F.col("ext"))
     swapped = F.replace(raw, F.lit("audios/"), F.lit("audios_16k/"))
     path_16k = F.when(F.col("ext") == "", F.concat(swapped, F.lit(".mp3"))).otherwise(
         F.replace(swapped, F.col("ext"), F.lit(".mp3"))
     )
-    return with_ext.select("eid", raw.alias("raw_path"), path_16k.alias("path_16k"))
+    return with_ext.select("eid", "pid", "url", raw.alias("raw_path"), path_16k.alias("path_16k"))
+
+
+def artifact_paths(episodes: DataFrame) -> DataFrame:
+    """Raw download path and 16 kHz mono path of each episode."""
+    return episode_paths(episodes).select("eid", "raw_path", "path_16k")
 
 
 def artifact_states(paths: DataFrame, media_files: DataFrame) -> DataFrame:
-    """Per episode: valid, too_small or fetch, from the file inventory."""
-    sizes = media_files.select(F.col("path").alias("raw_path"), F.col("length").alias("size"))
-    durations = media_files.select(
-        F.col("path").alias("path_16k"), F.col("duration_s").alias("dur")
-    )
-    joined = (
-        paths.where(F.col("raw_path").isNotNull() & F.col("path_16k").isNotNull())
-        .join(sizes, "raw_path", "left")
-        .join(durations, "path_16k", "left")
+    """Per episode: valid, too_small or fetch, from the file inventory.
+
+    Both files of an episode (raw and 16 kHz) are looked up in one join: the
+    episode lists its two paths, the inventory is joined once, and size and
+    duration are folded back per episode. Extra columns of ``paths`` (such as
+    the media URL) are carried through.
+    """
+    extra = [c for c in paths.columns if c not in ("eid", "raw_path", "path_16k")]
+    wanted = paths.where(F.col("raw_path").isNotNull() & F.col("path_16k").isNotNull()).select(
+        "eid", "raw_path", "path_16k", *extra,
+        F.explode(
+            F.array(
+                F.struct(F.lit("raw").alias("kind"), F.col("raw_path").alias("path")),
+                F.struct(F.lit("16k").alias("kind"), F.col("path_16k").alias("path")),
+            )
+        ).alias("x"),
+    ).select("eid", "raw_path", "path_16k", *extra, "x.kind", "x.path")
+    inventory = media_files.select("path", "length", "duration_s")
+    folded = (
+        wanted.join(inventory, "path", "left")
+        .groupBy("eid")
+        .agg(
+            F.first("raw_path").alias("raw_path"),
+            *[F.first(c).alias(c) for c in extra],
+            F.max(F.when(F.col("kind") == "raw", F.col("length"))).alias("size"),
+            F.max(F.when(F.col("kind") == "16k", F.col("duration_s"))).alias("dur"),
+        )
     )
     duration = F.coalesce(F.col("dur"), F.lit(0.0))
     state = (
@@ -133,25 +157,24 @@ def artifact_states(paths: DataFrame, media_files: DataFrame) -> DataFrame:
         .when(F.col("size").isNotNull() & (F.col("size") < TOO_SMALL_BYTES), "too_small")
         .otherwise("fetch")
     )
-    return joined.select(
-        "eid", "raw_path", "size", duration.alias("duration"), state.alias("state")
+    return folded.select(
+        "eid", "raw_path", "size", duration.alias("duration"), state.alias("state"), *extra
     )
 
 
-def download_todo(
-    states: DataFrame, episodes: DataFrame, outcome: DataFrame
-) -> DataFrame:
-    """Episodes whose audio must be fetched, with URL, target and prior state."""
+def download_todo(states: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Episodes whose audio must be fetched, with URL, target and prior state.
+
+    ``states`` are artifact states carrying the media URL as ``url``.
+    """
     todo = states.where(F.col("state").isin("fetch", "too_small")).select(
-        "eid", "raw_path", "state"
+        "eid", "url", "raw_path", "state"
     )
-    urls = episodes.select("eid", F.col("mediafile").alias("url"))
     prior = outcome.select(
         F.col("episode_id").alias("_eid_num"), F.col("state").alias("prior_state")
     )
     return (
-        todo.join(urls, "eid")
-        .withColumn("_eid_num", F.col("eid").try_cast("bigint"))
+        todo.withColumn("_eid_num", F.col("eid").try_cast("bigint"))
         .join(prior, "_eid_num", "left")
         .select("eid", "url", "raw_path", "state", "prior_state")
     )

@@ -137,22 +137,45 @@ def corpus_hours(media_files: DataFrame, root: str = "enhanced") -> DataFrame:
     )
 
 
-def corpus_progress(
-    paths: DataFrame, episodes: DataFrame, media_files: DataFrame, tagged_files: DataFrame
-) -> DataFrame:
+def corpus_progress(paths: DataFrame, media_files: DataFrame, tagged_files: DataFrame) -> DataFrame:
     """How far each episode has come through the stages.
 
-    ``paths`` are the episode artifact paths, ``tagged_files`` the audio files
-    with a result of the tagged recogniser. Chunk and enhanced counts are
-    aggregated per stem folder first, then joined to the episodes, so the
-    per-file work is one pass over the inventory.
+    ``paths`` are ``(eid, pid, raw_path, path_16k)`` of the episodes,
+    ``tagged_files`` the audio files with a result of the tagged recogniser.
+    The three single-file checks (raw, 16 kHz, vocals) are one join: each
+    episode lists its three expected paths, joined once to the inventory and
+    folded back per episode. Chunk and enhanced counts are aggregated per
+    stem folder first, then joined to the episodes.
     """
-    ep = (
-        paths.where(F.col("raw_path").isNotNull() & F.col("path_16k").isNotNull())
-        .join(episodes.select("eid", "pid"), "eid")
-        .withColumn("stem", F.concat("pid", F.lit("-"), "eid"))
+    ep = paths.where(F.col("raw_path").isNotNull() & F.col("path_16k").isNotNull()).withColumn(
+        "stem", F.concat("pid", F.lit("-"), "eid")
+    )
+    expected = ep.select(
+        "eid",
+        "stem",
+        F.explode(
+            F.array(
+                F.struct(F.lit("raw").alias("kind"), F.col("raw_path").alias("path")),
+                F.struct(F.lit("16k").alias("kind"), F.col("path_16k").alias("path")),
+                F.struct(
+                    F.lit("vocals").alias("kind"),
+                    F.concat(F.lit("vocals/"), "stem", F.lit(".mp3")).alias("path"),
+                ),
+            )
+        ).alias("x"),
+    ).select("eid", "stem", "x.kind", "x.path")
+    inventory = media_files.select("path", F.lit(True).alias("_hit"))
+    flags = (
+        expected.join(inventory, "path", "left")
+        .groupBy("eid")
+        .agg(
+            F.first("stem").alias("stem"),
+            *[
+                F.max(F.coalesce((F.col("kind") == k) & F.col("_hit"), F.lit(False))).alias(name)
+                for k, name in (("raw", "has_raw"), ("16k", "has_16k"), ("vocals", "has_vocals"))
+            ]
+        )
     )
-    present = media_files.select("path", F.lit(True).alias("_hit"))
     seg = F.split(F.col("path"), "/")
     staged = media_files.where(
         (F.col("path").startswith("chunks/") | F.col("path").startswith("enhanced/"))
@@ -173,21 +196,12 @@ def corpus_progress(
             ),
         )
     )
-
-    def flag(df: DataFrame, path_col, name: str) -> DataFrame:
-        hits = present.withColumnRenamed("path", "_p").withColumnRenamed("_hit", name)
-        return df.join(hits, path_col == hits["_p"], "left").drop("_p")
-
-    out = flag(ep, ep["raw_path"], "has_raw")
-    out = flag(out, out["path_16k"], "has_16k")
-    out = out.withColumn("_vocals", F.concat(F.lit("vocals/"), "stem", F.lit(".mp3")))
-    out = flag(out, out["_vocals"], "has_vocals")
-    out = out.join(per_stem, "stem", "left")
+    out = flags.join(per_stem, "stem", "left")
     return out.select(
         "eid",
-        F.coalesce("has_raw", F.lit(False)).alias("has_raw"),
-        F.coalesce("has_16k", F.lit(False)).alias("has_16k"),
-        F.coalesce("has_vocals", F.lit(False)).alias("has_vocals"),
+        "has_raw",
+        "has_16k",
+        "has_vocals",
         F.coalesce("chunks", F.lit(0)).cast("bigint").alias("chunks"),
         F.coalesce("enhanced", F.lit(0)).cast("bigint").alias("enhanced"),
         F.coalesce("transcribed", F.lit(0)).cast("bigint").alias("transcribed"),

@@ -33,8 +33,10 @@ def retry_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def download_todo(spark: SparkSession, root: str) -> DataFrame:
+    """One read of the listings: paths and URL come from the same episode rows."""
+    paths = ops.episode_paths(episodes(spark, root))
     return ops.download_todo(
-        artifact_states(spark, root), episodes(spark, root), retry_outcome(spark, root)
+        ops.artifact_states(paths, read_table(spark, root, "media_files")), retry_outcome(spark, root)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parlance.operators import inventory as ops
 from parlance.operators.batches import fixed_size_batches as number_batches
 from parlance.operators.transcripts import TAGGED_MODEL
-from parlance.plans.downloads import artifact_paths
+from parlance.operators.downloads import episode_paths
 from parlance.plans.crawl import episodes
 from parlance.sources.tables import read_table
 
@@ -67,9 +67,7 @@ def corpus_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_progress(spark: SparkSession, root: str) -> DataFrame:
     tagged = read_table(spark, root, "asr_outputs").where(F.col("model") == TAGGED_MODEL)
-    return ops.corpus_progress(
-        artifact_paths(spark, root), episodes(spark, root), _media(spark, root), tagged
-    )
+    return ops.corpus_progress(episode_paths(episodes(spark, root)), _media(spark, root), tagged)
 
 
 def fixed_size_batches(spark: SparkSession, root: str, n: int = 64) -> DataFrame:
