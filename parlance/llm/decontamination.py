@@ -59,8 +59,8 @@ class ItemIndex:
         held = np.bincount(term, minlength=len(self.terms))
         weight *= np.log1p((len(self.words) - held[term] + 0.5) / (held[term] + 0.5))
         weight /= np.bincount(item, weight, minlength=len(self.words))[item]
-        bounds = np.searchsorted(item, np.arange(len(self.words) + 1))
-        self.postings = [(self.terms[term[a:b]], weight[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        bounds = np.searchsorted(item, np.arange(0, len(self.words) + BLOCK, BLOCK))
+        self.block_postings = [(self.terms[term[a:b]], weight[a:b], item[a:b] % BLOCK) for a, b in zip(bounds[:-1], bounds[1:])]
 
         common, mass = np.zeros(len(self.terms), dtype=bool), np.zeros(len(self.words))
         by_term = np.argsort(term, kind="stable")
@@ -90,15 +90,15 @@ class ItemIndex:
             words, best = T.hash_words(data, starts, ends), {}
             for row, begin, block in self._passages(words, at):
                 passage = words[begin : min(begin + 2 * self.length, at[row + 1])]
-                for item in range(block * BLOCK, min((block + 1) * BLOCK, len(self.ids))):
-                    terms, weights = self.postings[item]
-                    score = min(1.0, float(weights[np.isin(terms, passage)].sum()))
-                    if score >= self.threshold:
-                        runs = T.shingle_hashes(passage, SHINGLE)
-                        question, answer = (self._overlap(part, passage, runs) for part in self.shingles[item])
-                        sizes = [len(part) for part in self.shingles[item]]
-                        if question * sizes[0] + answer * sizes[1] >= min_overlap * sum(sizes):
-                            best[row, item] = max(best.get((row, item), (0.0,)), (score, question, answer))
+                terms, weights, owner = self.block_postings[block]
+                scores = np.bincount(owner, weights * np.isin(terms, passage))
+                for item in (np.flatnonzero(scores >= self.threshold) + block * BLOCK).tolist():
+                    runs = T.shingle_hashes(passage, SHINGLE)
+                    question, answer = (self._overlap(part, passage, runs) for part in self.shingles[item])
+                    sizes = [len(part) for part in self.shingles[item]]
+                    if question * sizes[0] + answer * sizes[1] >= min_overlap * sum(sizes):
+                        found = min(1.0, float(scores[item - block * BLOCK])), question, answer
+                        best[row, item] = max(best.get((row, item), found), found)
             for (row, item), found in sorted(best.items()):
                 yield first + row, item, *found
 

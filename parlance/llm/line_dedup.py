@@ -18,7 +18,8 @@ def lines_of(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """What counts when lines are compared: no outer white space, A-Z as a-z."""
-    return F.translate(F.btrim(line, F.lit(GAPS)), UPPER, LOWER)
+    trimmed = F.btrim(line, F.lit(GAPS))
+    return F.when(F.char_length(trimmed) == F.octet_length(trimmed), F.lower(trimmed)).otherwise(F.translate(trimmed, UPPER, LOWER))
 
 
 def shared_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_docs: int = 10, keep_first: bool = False) -> DataFrame:

@@ -15,7 +15,8 @@ SLOTS, WINDOW = 1 << 14, 5
 
 def words_of(text: Column) -> Column:
     """Words of a text; none for a null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{GAP}]+", -1), lambda w: w != "")
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(GAPS))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{GAP}]+", -1))
 
 
 def _pair_slots(words: Column) -> Column:
@@ -62,7 +63,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return [round(1000 * math.log((g + 1) / good_total * total / (n + 1))) for g, n in pairs_of]
 
 
-def measure_quality(docs: DataFrame, ratios: list[int], text_col: str = "text", *, least_ratio: float = -0.5) -> DataFrame:
+def measure_quality(docs: DataFrame, ratios: list[int], text_col: str = "text", *, least_ratio: float = -0.15) -> DataFrame:
     """Rows of ``docs`` with counts, the model's ratio and a verdict.
 
     ``n_words``; ``word_chars``: characters in words; ``n_symbols``: characters
@@ -78,11 +79,11 @@ def measure_quality(docs: DataFrame, ratios: list[int], text_col: str = "text",
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(GAPS)) != "")
     score = lambda words: F.aggregate(_pair_slots(words), F.lit(0).cast("long"), lambda s, slot: s + F.get(number_table(ratios), slot))
-    counts = bind(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated(w).alias("again"), score(w).alias("score")))
+    counts = bind(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), F.char_length(F.array_join(w, "")).cast("long").alias("chars"), _repeated(w).alias("again"), score(w).alias("score")))
     step = docs.withColumns({"__counts": counts, "__lines": lines})
     step = step.withColumns({
-        "word_chars": F.char_length(F.translate(text, GAPS, "")).cast("long"),
-        "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "word_chars": F.col("__counts.chars"),
+        "n_symbols": F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         "n_words": F.col("__counts.n"),
         "n_repeat_words": F.col("__counts.again"),

@@ -13,8 +13,8 @@ from parlance.llm.arrays import bind, number_table, running_sums
 #: Kinds of secrets: pattern, the group whose length counts, and its least length.
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 #: Strings that the Markov models judge, and their alphabet.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
