@@ -13,7 +13,7 @@ from parlance.llm import text_arrays as T
 from parlance.llm.components import connected_components
 from parlance.session import materialize
 
-#: Counters of the table that orders shingles from rare to frequent: 2 to this power.
+#: Counters of word frequencies, which order shingles from rare to frequent: 2 to this power.
 ORDER_BITS = 18
 
 
@@ -45,32 +45,27 @@ def near_duplicate_groups(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    order = _shingle_order(rows, words)
+    counts = _word_counts(rows)
     keyed = materialize(
         rows.mapInArrow(
-            _prefixes(words, percent, order),
+            _prefixes(words, percent, counts),
             f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key long, node long, n long, sketch_a long, sketch_b long, prefix array<long>",
         )
     )
-    nodes = keyed.where("n > 0").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.first("n").alias("n"),
-        F.first("sketch_a").alias("sketch_a"), F.first("sketch_b").alias("sketch_b"), F.first("prefix").alias("prefix"),
+    nodes = keyed.where("n > 0").groupBy("node").agg(F.count("*").cast("int").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    postings = nodes.select("node", "copies", "n", F.posexplode("prefix").alias("at", "token"))
+    leaders = postings.groupBy("token").agg(F.max(F.struct("copies", "n", "at", "node")).alias("lead"), F.count("*").alias("held")).where("held > 1")
+    shared = materialize(postings.join(leaders, "token").select("token", "node", "n", "at", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "n", "at")]))
+    facts = keyed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("row_key").alias("row_key"), F.first("sketch_a").alias("a"), F.first("sketch_b").alias("b")
     )
-    postings = nodes.select("node", "copies", "n", "sketch_a", "sketch_b", "row_key", F.posexplode("prefix").alias("at", "token"))
-    leaders = (
-        postings.groupBy("token")
-        .agg(F.max(F.struct("copies", "node", "n", "at")).alias("lead"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low <> high").select("token", "lead")
-    )
-    shared = materialize(postings.join(leaders, "token"))
-    sets = _shingle_sets(rows, shared.select("row_key").distinct(), words)
-
-    led = shared.where("node <> lead.node").where(_may_reach(percent, "n", "lead.n", "at", "lead.at"))
-    led = _verified(led.select(F.col("node").alias("u"), F.col("lead.node").alias("v")).distinct(), sets, percent)
-    roots = connected_components(led)
+    facts = materialize(facts)
 
-    rest = _verified(_across_components(shared, roots, percent), sets, percent)
-    roots = connected_components(rest.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
+    led = shared.where("node <> lead_node").where(_may_reach(percent, "n", "lead_n", "at", "lead_at"))
+    led = _close_sketches(led.select(F.col("node").alias("u"), F.col("lead_node").alias("v"), (F.col("n") + F.col("lead_n")).alias("both")).distinct(), facts, percent)
+    roots = _linked(rows, led, facts, words, percent)
+    rest = _close_sketches(_across_components(shared, roots, percent), facts, percent)
+    roots = _linked(rows, rest, facts, words, percent, roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
 
     grouped = keyed.join(roots, "node", "left").select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -99,46 +94,50 @@ def _may_reach(percent: int, n: str, m: str, at: str, at_m: str):
 
 
 def _across_components(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a prefix shingle but not yet a component.
-
-    Of each shingle, only nodes outside the leader's component look for
-    partners. The sketches bound the number of shingles that differ.
-    """
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    """Pairs that share a prefix shingle but not yet a component. Of each
+    shingle, only nodes outside the leader's component look for partners."""
     lead = roots.select(F.col("node").alias("lead_node"), F.col("root").alias("lead_root"))
-    placed = placed.withColumn("lead_node", F.col("lead.node")).join(lead, "lead_node", "left")
-    placed = placed.withColumn("outside", F.col("root") != F.coalesce("lead_root", "lead_node"))
-    placed = materialize(placed.select("token", "node", "n", "at", "sketch_a", "sketch_b", "root", "outside"))
-    mixed = placed.where("outside").select("token").distinct()
-    every = placed.join(mixed, "token", "left_semi")
-    a, b = placed.where("outside").alias("a"), every.alias("b")
-    differ = F.bit_count(F.col("a.sketch_a").bitwiseXOR(F.col("b.sketch_a"))) + F.bit_count(F.col("a.sketch_b").bitwiseXOR(F.col("b.sketch_b")))
+    placed = shared.join(roots, "node", "left").join(lead, "lead_node", "left")
+    placed = placed.select("token", "node", "n", "at", F.coalesce("root", "node").alias("root"), (F.coalesce("root", "node") != F.coalesce("lead_root", "lead_node")).alias("outside"))
+    placed = materialize(placed)
+    a, b = placed.where("outside").alias("a"), placed.alias("b")
     near = (
         (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
-        & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node")))
-        & _may_reach(percent, "a.n", "b.n", "a.at", "b.at")
-        & (F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("a.n") + F.col("b.n")))
+        & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))) & _may_reach(percent, "a.n", "b.n", "a.at", "b.at")
     )
-    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"), (F.col("a.n") + F.col("b.n")).alias("both")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _close_sketches(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches differ in no more bits than similar sets can
+    differ in shingles: a bound on the whole rest of both sets."""
+    u, v = (facts.select(F.col("node").alias(k), F.col("a").alias(f"{k}_a"), F.col("b").alias(f"{k}_b")) for k in "uv")
+    bits = F.bit_count(F.col("u_a").bitwiseXOR(F.col("v_a"))) + F.bit_count(F.col("u_b").bitwiseXOR(F.col("v_b")))
+    close = F.lit(100 + percent) * bits <= F.lit(100 - percent) * F.col("both")
+    return materialize(pairs.join(u, "u").join(v, "v").where(close).select("u", "v"))
+
+
+def _linked(rows: DataFrame, pairs: DataFrame, facts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Components of the pairs that hold on their full sets, and known links."""
+    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+    sets = _shingle_sets(rows, facts.join(wanted, "node", "left_semi").select("row_key"), words)
     left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("left_set"))
     right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("right_set"))
     both = F.size(F.array_intersect("left_set", "right_set"))
-    linked = F.lit(100 + percent) * both >= F.lit(percent) * (F.size("left_set") + F.size("right_set"))
-    return pairs.join(left, "u").join(right, "v").where(linked).select("u", "v")
+    holds = F.lit(100 + percent) * both >= F.lit(percent) * (F.size("left_set") + F.size("right_set"))
+    links = pairs.join(left, "u").join(right, "v").where(holds).select("u", "v")
+    return connected_components(links if known is None else links.unionByName(known))
 
 
-def _shingle_order(rows: DataFrame, words: int) -> np.ndarray:
-    """Occurrences of all shingles, counted by the first bits of their hash."""
+def _word_counts(rows: DataFrame) -> np.ndarray:
+    """Occurrences of all words, counted by the first bits of their hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << ORDER_BITS, dtype=np.int64)
         for batch in batches:
-            for _, _, hashes in _documents(batch.column(0), words):
-                total += np.bincount((hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
+            for _, _, data, offsets in T.text_blocks(batch.column(0)):
+                words = T.hash_words(data, *T.word_bounds(data, offsets)[:2])
+                total += np.bincount((words >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], ["slot", "n"])
 
@@ -148,36 +147,33 @@ def _shingle_order(rows: DataFrame, words: int) -> np.ndarray:
     return order
 
 
-def _documents(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of texts as (first row, bounds of each text, shingle hashes)."""
+def _documents(column: pa.Array) -> Iterator[np.ndarray]:
+    """Word hashes of each text."""
     for first, last, data, offsets in T.text_blocks(column):
         starts, ends, at = T.word_bounds(data, offsets)
         hashes = T.hash_words(data, starts, ends)
-        sets = [T.shingle_hashes(hashes[at[k] : at[k + 1]], words) for k in range(last - first)]
-        bounds = np.zeros(len(sets) + 1, dtype=np.int64)
-        np.cumsum([len(s) for s in sets], out=bounds[1:])
-        yield first, bounds, np.concatenate(sets)
+        yield from (hashes[low:high] for low, high in zip(at[:-1], at[1:]))
 
 
-def _prefixes(words: int, percent: int, order: np.ndarray):
-    shift = np.uint64(64 - ORDER_BITS)
+def _prefixes(words: int, percent: int, counts: np.ndarray):
+    """Size, name, sketch and rarest shingles of each text's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, count, prefixes = [], [], []
-            for _, bounds, hashes in _documents(batch.column("text"), words):
-                for low, high in zip(bounds[:-1], bounds[1:]):
-                    own = T.distinct(hashes[low:high])
-                    n = len(own)
-                    rare_first = np.argsort(order[(own >> shift).astype(np.int64)], kind="stable")
-                    prefixes.append(own[rare_first[: n - (percent * n + 99) // 100 + 1]])
-                    count.append(n)
-                    # the sum names the set; the sketch has a bit for each slot hit an odd number of times
-                    odd = np.bincount((own & np.uint64(127)).astype(np.int64), minlength=128) & 1
-                    names.append((T.mix(own + np.uint64(n)).sum(dtype=np.uint64), *np.packbits(odd.astype(np.uint8)).view(np.uint64)))
+            names, sizes, prefixes = [], [], []
+            for text in _documents(batch.column("text")):
+                own, first = np.unique(T.shingle_hashes(text, words), return_index=True)
+                common = counts[(text >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]
+                rarest = np.lib.stride_tricks.sliding_window_view(common, min(words, len(text))).min(axis=1)[first] if len(text) else common
+                n = len(own)
+                prefixes.append(own[np.argsort(rarest, kind="stable")[: n - (percent * n + 99) // 100 + 1]])
+                sizes.append(n)
+                # the sum names the set; the sketch has a bit for each slot hit an odd number of times
+                odd = np.bincount((own & np.uint64(127)).astype(np.int64), minlength=128) & 1
+                names.append((_name(own), *np.packbits(odd.astype(np.uint8)).view(np.uint64)))
             keys = np.array(names, dtype=np.uint64).reshape(-1, 3).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_key"), pa.array(keys[:, 0]), pa.array(np.array(count, dtype=np.int64)),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(keys[:, 0]), pa.array(np.array(sizes, dtype=np.int64)),
                  pa.array(keys[:, 1]), pa.array(keys[:, 2]), T.list_column([p.view(np.int64) for p in prefixes], pa.int64())],
                 ["doc_id", "row_key", "node", "n", "sketch_a", "sketch_b", "prefix"],
             )
@@ -185,15 +181,17 @@ def _prefixes(words: int, percent: int, order: np.ndarray):
     return run
 
 
+def _name(shingles: np.ndarray) -> np.uint64:
+    return T.mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)
+
+
 def _shingle_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Full shingle sets of the wanted rows: ``node``, ``shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for _, bounds, hashes in _documents(batch.column(0), words):
-                sets += [T.distinct(hashes[low:high]) for low, high in zip(bounds[:-1], bounds[1:])]
-            nodes = np.array([T.mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
+            sets = [T.distinct(T.shingle_hashes(text, words)) for text in _documents(batch.column(0))]
+            nodes = np.array([_name(s) for s in sets], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), T.list_column([s.view(np.int64) for s in sets], pa.int64())], ["node", "shingles"])
 
     chosen = rows.join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]).select("text")
