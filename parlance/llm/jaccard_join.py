@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlance.llm import text_arrays as T
@@ -15,6 +15,10 @@ from parlance.session import materialize
 
 #: Counters of word frequencies, which order shingles from rare to frequent: 2 to this power.
 ORDER_BITS = 18
+#: Columns of a set's sketch of 256 bits.
+SKETCH = ("sketch_a", "sketch_b", "sketch_c", "sketch_d")
+#: Row keys (8 bytes each) that are sent to every task; more are joined by a shuffle.
+SENT_KEYS = 2_000_000
 
 
 def near_duplicate_groups(
@@ -49,7 +53,7 @@ def near_duplicate_groups(
     keyed = materialize(
         rows.mapInArrow(
             _prefixes(words, percent, counts),
-            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key long, node long, n long, sketch_a long, sketch_b long, prefix array<long>",
+            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key long, node long, n long, {', '.join(f'{c} long' for c in SKETCH)}, prefix array<long>",
         )
     )
     nodes = keyed.where("n > 0").groupBy("node").agg(F.count("*").cast("int").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -57,14 +61,14 @@ def near_duplicate_groups(
     leaders = postings.groupBy("token").agg(F.max(F.struct("copies", "n", "at", "node")).alias("lead"), F.count("*").alias("held")).where("held > 1")
     shared = materialize(postings.join(leaders, "token").select("token", "node", "n", "at", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "n", "at")]))
     facts = keyed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("row_key").alias("row_key"), F.first("sketch_a").alias("a"), F.first("sketch_b").alias("b")
+        F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in SKETCH]
     )
     facts = materialize(facts)
 
     led = shared.where("node <> lead_node").where(_may_reach(percent, "n", "lead_n", "at", "lead_at"))
     led = _close_sketches(led.select(F.col("node").alias("u"), F.col("lead_node").alias("v"), (F.col("n") + F.col("lead_n")).alias("both")).distinct(), facts, percent)
     roots = _linked(rows, led, facts, words, percent)
-    rest = _close_sketches(_across_components(shared, roots, percent), facts, percent)
+    rest = materialize(_across_components(shared, roots, facts, percent))
     roots = _linked(rows, rest, facts, words, percent, roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
 
     grouped = keyed.join(roots, "node", "left").select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
@@ -93,28 +97,33 @@ def _may_reach(percent: int, n: str, m: str, at: str, at_m: str):
     return lengths & (F.lit(100 + percent) * most >= F.lit(percent) * (F.col(n) + F.col(m)))
 
 
-def _across_components(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _across_components(shared: DataFrame, roots: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a prefix shingle but not yet a component. Of each
     shingle, only nodes outside the leader's component look for partners."""
     lead = roots.select(F.col("node").alias("lead_node"), F.col("root").alias("lead_root"))
     placed = shared.join(roots, "node", "left").join(lead, "lead_node", "left")
-    placed = placed.select("token", "node", "n", "at", F.coalesce("root", "node").alias("root"), (F.coalesce("root", "node") != F.coalesce("lead_root", "lead_node")).alias("outside"))
+    placed = placed.join(facts, "node").select("token", "node", "n", "at", *SKETCH, F.coalesce("root", "node").alias("root"), (F.coalesce("root", "node") != F.coalesce("lead_root", "lead_node")).alias("outside"))
     placed = materialize(placed)
     a, b = placed.where("outside").alias("a"), placed.alias("b")
     near = (
         (F.col("a.token") == F.col("b.token")) & (F.col("a.root") != F.col("b.root"))
         & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))) & _may_reach(percent, "a.n", "b.n", "a.at", "b.at")
+        & _close("a.", "b.", F.col("a.n") + F.col("b.n"), percent)
     )
-    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"), (F.col("a.n") + F.col("b.n")).alias("both")).distinct()
+    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+
+
+def _close(u: str, v: str, both: Column, percent: int) -> Column:
+    """Do the sketches differ in no more bits than similar sets can differ in
+    shingles? This bounds the whole rest of both sets."""
+    bits = sum((F.bit_count(F.col(f"{u}{c}").bitwiseXOR(F.col(f"{v}{c}"))) for c in SKETCH), F.lit(0))
+    return F.lit(100 + percent) * bits <= F.lit(100 - percent) * both
 
 
 def _close_sketches(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches differ in no more bits than similar sets can
-    differ in shingles: a bound on the whole rest of both sets."""
-    u, v = (facts.select(F.col("node").alias(k), F.col("a").alias(f"{k}_a"), F.col("b").alias(f"{k}_b")) for k in "uv")
-    bits = F.bit_count(F.col("u_a").bitwiseXOR(F.col("v_a"))) + F.bit_count(F.col("u_b").bitwiseXOR(F.col("v_b")))
-    close = F.lit(100 + percent) * bits <= F.lit(100 - percent) * F.col("both")
-    return materialize(pairs.join(u, "u").join(v, "v").where(close).select("u", "v"))
+    """Pairs whose sketches allow that they are similar."""
+    u, v = (facts.select(F.col("node").alias(k), *[F.col(c).alias(f"{k}_{c}") for c in SKETCH]) for k in "uv")
+    return materialize(pairs.join(u, "u").join(v, "v").where(_close("u_", "v_", F.col("both"), percent)).select("u", "v"))
 
 
 def _linked(rows: DataFrame, pairs: DataFrame, facts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
@@ -169,13 +178,13 @@ def _prefixes(words: int, percent: int, counts: np.ndarray):
                 prefixes.append(own[np.argsort(rarest, kind="stable")[: n - (percent * n + 99) // 100 + 1]])
                 sizes.append(n)
                 # the sum names the set; the sketch has a bit for each slot hit an odd number of times
-                odd = np.bincount((own & np.uint64(127)).astype(np.int64), minlength=128) & 1
+                odd = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 names.append((_name(own), *np.packbits(odd.astype(np.uint8)).view(np.uint64)))
-            keys = np.array(names, dtype=np.uint64).reshape(-1, 3).view(np.int64)
+            keys = np.array(names, dtype=np.uint64).reshape(-1, 5).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(keys[:, 0]), pa.array(np.array(sizes, dtype=np.int64)),
-                 pa.array(keys[:, 1]), pa.array(keys[:, 2]), T.list_column([p.view(np.int64) for p in prefixes], pa.int64())],
-                ["doc_id", "row_key", "node", "n", "sketch_a", "sketch_b", "prefix"],
+                 *(pa.array(keys[:, k]) for k in range(1, 5)), T.list_column([p.view(np.int64) for p in prefixes], pa.int64())],
+                ["doc_id", "row_key", "node", "n", *SKETCH, "prefix"],
             )
 
     return run
@@ -194,5 +203,8 @@ def _shingle_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             nodes = np.array([_name(s) for s in sets], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), T.list_column([s.view(np.int64) for s in sets], pa.int64())], ["node", "shingles"])
 
+    wanted = materialize(wanted)
+    if wanted.count() <= SENT_KEYS:
+        wanted = F.broadcast(wanted)  # spares a shuffle of all texts
     chosen = rows.join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]).select("text")
     return materialize(chosen.mapInArrow(run, "node long, shingles array<long>"))
