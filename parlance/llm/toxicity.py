@@ -156,7 +156,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            line = np.clip(model.slope * _highest_windows(batch.column(text_col), model.ratios) + model.offset, -500, 500)
-            yield T.with_columns(batch, toxicity=pa.array(1 / (1 + np.exp(-line))))
+            line = model.slope * _highest_windows(batch.column(text_col), model.ratios) + model.offset
+            with np.errstate(over="ignore"):
+                yield T.with_columns(batch, toxicity=pa.array(1 / (1 + np.exp(-line))))
 
     return docs.mapInArrow(run, T.schema_with(docs, toxicity="double"))
