@@ -16,9 +16,6 @@ Spark: fetchers write to the target path on shared storage.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import shutil
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -30,7 +27,6 @@ from parlance.operators.downloads import TOO_SMALL_BYTES
 from parlance.operators.inference import loaded, model_key
 
 MAX_ATTEMPTS = 3
-TIMEOUT_S = 10
 
 ATTEMPT_SCHEMA = T.StructType(
     [
@@ -46,41 +42,6 @@ ATTEMPT_SCHEMA = T.StructType(
 )
 
 
-class HttpFetcher:
-    """Plain HTTP GET into ``out_root/dest``, ``TIMEOUT_S`` per request."""
-
-    def __init__(self, out_root: str, timeout: float = TIMEOUT_S) -> None:
-        self.out_root = out_root
-        self.timeout = timeout
-
-    def fetch(self, url: str, dest: str) -> int:
-        target = os.path.join(self.out_root, dest)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with urllib.request.urlopen(url, timeout=self.timeout) as resp, open(target, "wb") as f:
-            shutil.copyfileobj(resp, f)
-        return os.path.getsize(target)
-
-    def discard(self, dest: str) -> None:
-        target = os.path.join(self.out_root, dest)
-        if os.path.exists(target):
-            os.remove(target)
-
-
-class MirrorFetcher(HttpFetcher):
-    """Copies from a mirror folder holding media under their URL's file name."""
-
-    def __init__(self, mirror: str, out_root: str) -> None:
-        super().__init__(out_root)
-        self.mirror = mirror
-
-    def fetch(self, url: str, dest: str) -> int:
-        name = url.split("?", 1)[0].rstrip("/").rsplit("/", 1)[-1]
-        target = os.path.join(self.out_root, dest)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        shutil.copyfile(os.path.join(self.mirror, name), target)
-        return os.path.getsize(target)
-
-
 def fetch_pass(
     work: DataFrame, factory: Callable, name: str, pass_no: int, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
@@ -106,7 +67,9 @@ def fetch_pass(
                     break
             yield pd.DataFrame(out, columns=[f.name for f in ATTEMPT_SCHEMA.fields])
 
-    spread = work.select("eid", "url", "raw_path").repartition(F.xxhash64("eid"))
+    # a stated number of partitions: small work lists would else end up in one task
+    tasks = work.sparkSession.sparkContext.defaultParallelism * 4
+    spread = work.select("eid", "url", "raw_path").repartition(tasks, "eid")
     return spread.mapInPandas(run, ATTEMPT_SCHEMA)
 
 

@@ -177,56 +177,23 @@ def checkpoint_marks(asr_outputs: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-# Decoder prompt ids of the token recognisers (multilingual tokenizer layout):
-# start of transcript, the language tokens' id range, transcribe task,
-# no-timestamps, and the id of a single blank " ".
+# Decoder start of the token recognisers (multilingual tokenizer layout):
+# start of transcript, transcribe task, no-timestamps.
 START_OF_TRANSCRIPT = 50258
-LANGUAGE_IDS = (50259, 50357)
 TRANSCRIBE = 50359
 NO_TIMESTAMPS = 50363
-BLANK_TOKEN = 220
-PROMPT_MODEL = "asr-yue"
 
 
-def prompt_text_ids(asr_outputs: DataFrame, model: str = PROMPT_MODEL) -> DataFrame:
-    """One row, ``prompt_ids``: the text ids (below the special range) of the
-    first result written by ``model``, the spoken prompt's transcript."""
-    first = (
-        unique_outputs(asr_outputs.where((F.col("model") == model) & F.col("token_ids").isNotNull()))
-        .agg(F.min(F.struct("written_at", "output_id", "token_ids")).alias("p"))
-    )
-    return first.select(
-        F.coalesce(
-            F.filter("p.token_ids", lambda t: t < START_OF_TRANSCRIPT - 1),
-            F.array().cast("array<int>"),
-        ).alias("prompt_ids")
-    )
-
-
-def decoder_prompt_ids(
-    asr_outputs: DataFrame,
-    prompt: DataFrame,
-    default_language: int = LANGUAGE_IDS[0],
-    blank: int = BLANK_TOKEN,
-) -> DataFrame:
+def decoder_prompt_ids(asr_outputs: DataFrame, prompts: DataFrame) -> DataFrame:
     """Decoder input ids of every token-model result row:
-    [start] ++ [language, transcribe, no-timestamps] ++ prompt ++ [blank].
+    [start, language, transcribe, no-timestamps] ++ prompt text ++ [blank].
 
-    The forced language is the first language token of the row's own ids,
-    ``default_language`` when it has none. ``prompt`` is a one-row frame
-    (``prompt_text_ids``), so joining it to every row is a broadcast of one
-    row.
+    ``prompts`` has one row per model: the forced ``language_id``, the spoken
+    prompt's ``text_ids``, and ``blank_id``, null for a model without prompt.
     """
     rows = unique_outputs(asr_outputs.where(F.col("token_ids").isNotNull()))
-    lo, hi = LANGUAGE_IDS
-    lang = F.coalesce(
-        F.get(F.filter("token_ids", lambda t: (t >= lo) & (t <= hi)), 0), F.lit(default_language)
-    )
-    ids = F.concat(
-        F.array(F.lit(START_OF_TRANSCRIPT), lang, F.lit(TRANSCRIBE), F.lit(NO_TIMESTAMPS)),
-        F.col("prompt_ids"),
-        F.array(F.lit(blank)),
-    )
-    return rows.crossJoin(F.broadcast(prompt.limit(1))).select(
-        "output_id", "model", "audio_file", ids.alias("decoder_input_ids")
+    start = F.array(F.lit(START_OF_TRANSCRIPT), F.col("language_id"), F.lit(TRANSCRIBE), F.lit(NO_TIMESTAMPS))
+    blank = F.array_compact(F.array("blank_id"))
+    return rows.join(prompts, "model").select(
+        "output_id", "model", "audio_file", F.concat(start, "text_ids", blank).alias("decoder_input_ids")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,25 +42,23 @@ def download_todo(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def episode_download_job(spark: SparkSession, root: str, fetcher_factory=None) -> DataFrame:
+def episode_download_job(spark: SparkSession, root: str, fetcher_factory: Callable) -> DataFrame:
     """Fetch every episode on the download work list, sweep failures once more.
 
     Writes the attempt log and returns the outcome per episode with its
     16 kHz target path. Conversion to 16 kHz mono happens on decoded audio
-    (``mono_16k_job``); the codec is not part of Spark's work. Without a
-    fetcher the media are fetched over HTTP into the session's output folder.
+    (``mono_16k_job``); the codec is not part of Spark's work. The
+    fetcher decides where media are stored; see ``operators.fetch``.
     """
-    media_root = output_dir(spark, "media", root)
-    factory = fetcher_factory or (lambda: fetch.HttpFetcher(media_root))
     todo = download_todo(spark, root).select("eid", "url", "raw_path")
     paths = artifact_paths(spark, root).select("eid", "path_16k")
     log = output_dir(spark, "download_attempts", root)
-    fetch.fetch_pass(todo, factory, "fetcher", 1).write.mode("overwrite").parquet(log)
+    fetch.fetch_pass(todo, fetcher_factory, "fetcher", 1).write.mode("overwrite").parquet(log)
     first = spark.read.parquet(log)
     retry = todo.join(
         fetch.pass_outcome(first).where(F.col("state") != "downloaded").select("eid"), "eid", "left_semi"
     )
-    fetch.fetch_pass(retry, factory, "fetcher", 2).write.mode("append").parquet(log)
+    fetch.fetch_pass(retry, fetcher_factory, "fetcher", 2).write.mode("append").parquet(log)
     outcome = fetch.pass_outcome(spark.read.parquet(log))
     return outcome.join(paths, "eid", "left")
 

@@ -20,7 +20,7 @@ from parlance.operators import inference as host
 from parlance.operators import signal as sig
 from parlance.operators.baseline_models import LevelRecogniser, MovingAverageSeparator, PeakNormaliser
 from parlance.operators.batches import fixed_size_batches
-from parlance.plans.signal import chunks
+from parlance.plans.signal import chunk_duration_gate, chunks
 from parlance.session import materialize, output_dir
 from parlance.sources.tables import read_table
 
@@ -109,8 +109,8 @@ def batched_inference(
     Chunks are numbered into batches in (folder, name) order; each batch is
     one model call. Rows the model fails on come out with ``error`` set.
     """
-    seconds = F.size("samples") / sig.TARGET_RATE
-    rows = chunks(spark, root).where((seconds >= 1) & (seconds < 30))
+    usable = chunk_duration_gate(spark, root).select("audio_id", "seg_no")
+    rows = chunks(spark, root).join(usable, ["audio_id", "seg_no"], "left_semi")
     batched = fixed_size_batches(rows, ["folder", "name", "audio_id", "seg_no"], n)
     out = T.StructType([T.StructField("text", T.StringType())])
     return host.recognise_batches(

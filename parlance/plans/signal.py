@@ -88,9 +88,11 @@ def chunk_build_job(spark: SparkSession, root: str) -> DataFrame:
     Dynamic partition overwrite: a rerun replaces only the folders it writes.
     """
     table = output_dir(spark, "chunks", root)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    chunks(spark, root).write.mode("overwrite").partitionBy("folder").parquet(table)
-    return spark.read.parquet(table).select(
+    rows = chunks(spark, root)
+    writer = rows.hint("rebalance", "folder").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("folder").parquet(table)
+    # the schema keeps folder names of digits alone from turning into numbers
+    return spark.read.schema(rows.schema).parquet(table).select(
         "audio_id", "seg_no", "folder", "name", "start", "end", "samples"
     )
 

@@ -36,12 +36,14 @@ def strip_rich_tags(spark: SparkSession, root: str) -> DataFrame:
     return ops.strip_tags(_outputs(spark, root))
 
 
+# Results files keep text exactly, outer blanks included.
+RESULT_FILE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def tagged_asr_results(spark: SparkSession, root: str) -> DataFrame:
     """Write the tagged recogniser's results file (key, lang, text)."""
     rows = ops.tagged_asr_results(merged_results(spark, root))
-    rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(
-        output_dir(spark, "results_tagged_csv", root)
-    )
+    rows.write.mode("overwrite").options(**RESULT_FILE).csv(output_dir(spark, "results_tagged_csv", root))
     return rows
 
 
@@ -60,9 +62,7 @@ def token_results(spark: SparkSession, root: str) -> DataFrame:
 def token_asr_results(spark: SparkSession, root: str) -> DataFrame:
     """Write one results file per token-based model (audio_file, transcription)."""
     rows = token_results(spark, root)
-    rows.write.mode("overwrite").partitionBy("model").option("header", "true").option(
-        "escape", '"'
-    ).csv(output_dir(spark, "results_token_csv", root))
+    rows.write.mode("overwrite").partitionBy("model").options(**RESULT_FILE).csv(output_dir(spark, "results_token_csv", root))
     token_quarantine(spark, root).write.mode("overwrite").parquet(
         output_dir(spark, "token_quarantine", root)
     )
@@ -77,8 +77,8 @@ def transcripts_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoder_prompt_ids(spark: SparkSession, root: str) -> DataFrame:
-    outputs = _outputs(spark, root)
-    return ops.decoder_prompt_ids(outputs, ops.prompt_text_ids(outputs))
+    """Decoder input ids of every token-based result, by its model's prompt."""
+    return ops.decoder_prompt_ids(_outputs(spark, root), read_table(spark, root, "decoder_prompts"))
 
 
 def checkpoint_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -181,15 +181,9 @@ SELECT model, CAST(hour AS TIMESTAMP) AS hour, added, CAST(cum AS BIGINT) AS cum
 FROM c
 """
 
-DECODER_PROMPT_IDS_SQL = f"""
-WITH rows AS (SELECT * FROM {_UNIQUE_OUTPUTS} WHERE token_ids IS NOT NULL),
-prompt AS (
-  SELECT coalesce(list_filter(arg_min(token_ids, (written_at, output_id)), lambda t: t < 50257),
-                  []::INTEGER[]) AS p
-  FROM rows WHERE model = 'asr-yue'
-)
-SELECT output_id, model, audio_file,
-  CAST([50258, coalesce(list_filter(token_ids, lambda t: t BETWEEN 50259 AND 50357)[1], 50259), 50359, 50363]
-       || p || [220] AS INTEGER[]) AS decoder_input_ids
-FROM rows, prompt
+DECODER_PROMPT_IDS_SQL = """
+SELECT DISTINCT o.output_id, o.model, o.audio_file,
+       list_concat(list_concat([50258, p.language_id, 50359, 50363], p.text_ids),
+                   CASE WHEN p.blank_id IS NULL THEN [] ELSE [p.blank_id] END) AS decoder_input_ids
+FROM asr_outputs o JOIN decoder_prompts p USING (model) WHERE o.token_ids IS NOT NULL
 """

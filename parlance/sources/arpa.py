@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 _SECTION = r"^\\([0-9]+)-grams:$"
 _COUNT = r"^ngram ([0-9]+)=([0-9]+)$"
-_MAX_HEADERS = 1000
 
 
 class ArpaFormatError(ValueError):
@@ -33,11 +32,8 @@ def load_arpa(lines: DataFrame, validate: bool = True) -> DataFrame:
             | (F.col("line") == "\\data\\")
         )
         .select("line_no", "line")
-        .limit(_MAX_HEADERS + 1)
         .collect()
     )
-    if len(marks) > _MAX_HEADERS:
-        raise ArpaFormatError("too many section headers")
     marks = sorted((r["line_no"], r["line"]) for r in marks)
     inside = F.lit(False)
     for (start, text), nxt in zip(marks, marks[1:] + [(None, None)]):
