@@ -15,7 +15,7 @@ import duckdb
 
 TABLES = (
     "programmes listing_pages fetch_log media_files recordings frames asr_outputs "
-    "token_vocab arpa_lines decoder_steps"
+    "token_vocab arpa_lines decoder_steps decoder_prompts"
 ).split()
 
 
