@@ -226,16 +226,28 @@ class SentencePieceModel:
     def encode(self, text: str) -> tuple[list[int], list[int], list[int]]:
         """Ids of a text with the end id, and the start and end byte of each
         piece in the original text (the end id has an empty span there)."""
-        ids = [int(i) for id_text, _ in self.segments([text])[0] for i in id_text.split()]
-        ends = np.cumsum(self.lookup["width"][ids]) if ids else np.zeros(0, dtype=np.int64)
+        ids, starts, ends = self.encode_all([text])[0]
+        return ids.tolist(), starts.tolist(), ends.tolist()
+
+    def encode_all(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``encode`` of many texts, as arrays."""
+        return [self._project(text, found) for text, found in zip(texts, self.segments(texts))]
+
+    def _project(self, text: str, found: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         source = np.frombuffer(text.encode(), dtype=np.uint8)
+        size = np.array([len(source)])
+        if not found:
+            return np.array([self.end_id]), size, size
+        ids = np.fromstring(" ".join([s[0] for s in found]), dtype=np.int64, sep=" ")
+        ends = np.cumsum(self.lookup["width"][ids])
         if not self.keeps_characters:
             origin = self.normalise(text)[1]
         else:
-            origin = np.repeat(np.arange(len(source) + 1), np.append(np.where(source == 32, len(BLANK.encode()), 1), 1))
-            origin = np.append(np.zeros(len(BLANK.encode()) * bool(self.dummy_prefix and text), dtype=np.int64), origin)
-        bounds = [*origin[np.append(0, ends[:-1])].tolist(), len(source)] if ids else [len(source)]
-        return [*ids, self.end_id], bounds, [*origin[ends].tolist(), len(source)]
+            blank = len(BLANK.encode())
+            origin = np.repeat(np.arange(len(source) + 1), np.append(np.where(source == 32, blank, 1), 1))
+            origin = np.append(np.zeros(blank * self.dummy_prefix, dtype=np.int64), origin)
+        starts = origin[np.append(0, ends[:-1])]
+        return np.append(ids, self.end_id), np.append(starts, size), np.append(origin[ends], size)
 
 
 def _jump(unit: int) -> int:
@@ -341,8 +353,8 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
-                found = [model.encode(t or "") for t in part.column(text_col).to_pylist()]
-                lists = [pa.array([f[k] for f in found], type=pa.list_(pa.int32())) for k in range(3)]
+                found = model.encode_all([t or "" for t in part.column(text_col).to_pylist()])
+                lists = [T.list_column([f[k] for f in found], pa.int32()) for k in range(3)]
                 yield T.with_columns(part, token_ids=lists[0], token_starts=lists[1], token_ends=lists[2])
 
     return docs.mapInArrow(run, T.schema_with(docs, token_ids="array<int>", token_starts="array<int>", token_ends="array<int>"))
