@@ -1,18 +1,18 @@
 """A Parquet table kept current by key, one micro-batch at a time.
 
-Rows are spread over a fixed number of hash buckets of a bucketing key and
-stored partitioned by bucket. An upsert touches only the buckets that the
-new rows fall into: it reads those buckets, combines old and new rows with a
-merge function (a group-by over the table key), and replaces exactly those
-bucket folders through dynamic partition overwrite. Buckets not touched are
+Rows are spread over a fixed number of hash buckets of a bucketing key. An
+upsert touches only the buckets that the new rows fall into: it reads those
+buckets, combines old and new rows with a merge function (a group-by over the
+table key), and writes exactly those buckets again. Buckets not touched are
 neither read nor written.
 
-The merge functions used here are idempotent (merging the same rows twice
-gives the same table), so replaying a micro-batch after a failure - which
-Structured Streaming does when a batch was not committed - leaves the table
-as if the batch ran once. Both intermediate results are written to a staging
-folder first: the overwrite then reads staging, never the table it replaces,
-and a lost executor recomputes from staging instead of from the source.
+A bucket has two slots, one in use and one spare. New contents go to the
+spare slot, and one small file appended to the pointer table then puts all
+touched buckets in use at once. A stop at any point before that leaves the
+old contents as they were. The merge functions used here are idempotent
+(merging the same rows twice gives the same table), so replaying a micro-batch
+after a failure - which Structured Streaming does when a batch was not
+committed - leaves the table as if the batch ran once.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
+BUCKET, SLOT = "bucket", "slot"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -38,7 +38,7 @@ class KeyedTable:
     see together must share them (for a ledger keyed by attempt but summed
     by episode, bucket by episode). ``merge`` takes the old and new rows of
     the touched buckets (without the bucket column) and returns the rows to
-    keep; it must be idempotent.
+    keep; it must be idempotent. One writer at a time.
     """
 
     def __init__(
@@ -55,12 +55,23 @@ class KeyedTable:
         self.staging = staging.rstrip("/")
         self.buckets = buckets
 
-    def _existing(self, spark: SparkSession, touched: list[int]) -> DataFrame | None:
+    def _in_use(self, spark: SparkSession) -> dict[int, tuple[int, int]]:
+        """Last step and slot of every bucket (at most ``buckets`` entries)."""
         try:
-            table = spark.read.parquet(self.path)
+            pointers = spark.read.schema(f"step long, {BUCKET} int, {SLOT} int").parquet(f"{self.path}/in_use")
         except AnalysisException:
-            return None
-        return table.where(F.col(BUCKET).isin(touched))
+            return {}
+        last = pointers.groupBy(BUCKET).agg(F.max(F.struct("step", SLOT)).alias("last"))
+        return {r[BUCKET]: (r["last"]["step"], r["last"][SLOT]) for r in last.collect()}
+
+    def _contents(self, spark: SparkSession, only: list[int] | None = None) -> DataFrame:
+        """Rows of the slots in use, with ``bucket``; a missing table raises."""
+        table = spark.read.parquet(f"{self.path}/rows")
+        held = F.lit(False)
+        for slot in (0, 1):
+            chosen = [b for b, (_, s) in self._in_use(spark).items() if s == slot and (only is None or b in only)]
+            held |= (F.col(SLOT) == slot) & F.col(BUCKET).isin(chosen)
+        return table.where(held).drop(SLOT)
 
     def _stage(self, rows: DataFrame, name: str) -> DataFrame:
         path = f"{self.staging}/{name}"
@@ -68,15 +79,26 @@ class KeyedTable:
         return rows.sparkSession.read.parquet(path)
 
     def _replace(self, rows: DataFrame) -> None:
-        """Overwrite the bucket folders present in ``rows`` (with ``bucket``)."""
+        """Put ``rows`` (with ``bucket``) in place of the buckets they are in."""
         spark = rows.sparkSession
-        merged_path = f"{self.staging}/merged"
-        # No repartition by bucket: a bucket holding a hot key would then be
-        # written by one task. The merge's own shuffle spreads the rows.
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(merged_path)
-        spark.read.parquet(merged_path).write.mode("overwrite").option(
+        staged = self._stage(rows, "merged")
+        written = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
+        if not written:
+            return
+        before = self._in_use(spark)
+        spare = {b: 1 - before[b][1] if b in before else 0 for b in written}
+        slot = F.col(BUCKET).isin([b for b, s in spare.items() if s]).cast("int")
+        # The hint gathers a bucket's rows in few files and splits large buckets.
+        staged.withColumn(SLOT, slot).hint("rebalance", BUCKET).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BUCKET).parquet(self.path)
+        ).partitionBy(SLOT, BUCKET).parquet(f"{self.path}/rows")
+        step = max((s for s, _ in before.values()), default=0) + 1
+        self._publish(spark, [(step, b, s) for b, s in spare.items()])
+
+    def _publish(self, spark: SparkSession, pointers: list[tuple[int, int, int]]) -> None:
+        """Put slots in use by one file, which appears whole or not at all."""
+        rows = spark.createDataFrame(pointers, f"step long, {BUCKET} int, {SLOT} int")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/in_use")
 
     def upsert(self, rows: DataFrame) -> list[int]:
         """Merge ``rows`` into the table; returns the buckets rewritten."""
@@ -86,11 +108,10 @@ class KeyedTable:
         touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
         if not touched:
             return []
-        old = self._existing(spark, touched)
-        fresh = new.drop(BUCKET)
-        both = fresh if old is None else old.drop(BUCKET).unionByName(fresh)
-        merged = self.merge(both).withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets))
-        self._replace(merged)
+        both = new.drop(BUCKET)
+        if self._in_use(spark):
+            both = self._contents(spark, touched).drop(BUCKET).unionByName(both)
+        self._replace(self.merge(both).withColumn(BUCKET, bucket_of(self.bucket_keys, self.buckets)))
         return touched
 
     def replace_buckets(self, rows: DataFrame) -> None:
@@ -99,7 +120,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current table without the bucket column (empty tables raise)."""
-        return spark.read.parquet(self.path).drop(BUCKET)
+        return self._contents(spark).drop(BUCKET)
 
     def read_buckets(self, spark: SparkSession, touched: list[int]) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        return self._contents(spark, touched)

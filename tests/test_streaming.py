@@ -22,6 +22,7 @@ from parlance.operators.transcripts import results_upsert
 from parlance.sources.listings import quarantine_listings
 from parlance.sources.tables import read_table
 from parlance.streaming.crawl import ListingIngest
+from parlance.streaming.keyed_table import KeyedTable
 from parlance.streaming.ledger import FetchLedger
 from parlance.streaming.results import ResultsIngest
 
@@ -95,6 +96,28 @@ def test_results_stream_equals_batch(spark, dataset):
     assert_frames_equal(job.results(spark), expected)
 
 
+def test_stop_while_buckets_are_replaced(spark, monkeypatch):
+    """A batch that stops before its buckets are in use changes nothing, and
+    its replay gives the same table as an undisturbed run."""
+    root = data_root("sf0.01")
+    outputs = read_table(spark, root, "asr_outputs")
+    half = outputs.where("output_id % 2 = 0")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    job = ResultsIngest(f"{out}/results", f"{out}/ckpt", buckets=4)
+    job.handle_batch(half, 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            job.handle_batch(outputs, 1)
+    assert_frames_equal(job.results(spark), results_upsert(half))
+    job.handle_batch(outputs, 1)
+    assert_frames_equal(job.results(spark), results_upsert(outputs))
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_ledger_stream_equals_batch(spark, dataset):
     root = data_root(dataset)
