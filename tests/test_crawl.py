@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from parlance.plans import crawl, downloads, inventory
+from parlance.sources.listings import shred_listings, with_readability
 
 from .compare import assert_same, duck
 from .conftest import data_root
@@ -38,6 +39,31 @@ def brute_force(con):
     return rows, bad
 
 
+def test_only_whole_listings_are_read(spark):
+    """Bodies made up for the test, with the episode ids each must yield."""
+    one = "<episodeList><episode><eid>1</eid></episode></episodeList>"
+    bodies = [
+        (one, ["1"]),
+        (f'<?xml version="1.0"?><?note x?><!-- c -->{one}<!-- end -->\n', ["1"]),
+        ("<episodeList/>", []),
+        ("<episodeList><Episode><eid>1</eid></Episode><episode><EID>2</EID></episode></episodeList>", [None]),
+        ("<episodeList><group><episode><eid>1</eid></episode></group></episodeList>", []),
+        (one + "junk", None),
+        (one + "<div>x</div>", None),
+        (one + "<div>", None),
+        (one[:-5], None),
+        ("<EpisodeList></EpisodeList>", None),
+        ("", None),
+        (None, None),
+    ]
+    pages = spark.createDataFrame([(k, body) for k, (body, _) in enumerate(bodies)], "page_id long, body string")
+    readable = {r["page_id"]: r["readable"] for r in with_readability(pages).collect()}
+    rows = [(r["page_id"], r["eid"]) for r in shred_listings(pages).collect()]
+    for k, (_, eids) in enumerate(bodies):
+        assert readable[k] == (eids is not None), bodies[k]
+        assert [eid for page, eid in rows if page == k] == (eids or []), bodies[k]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def world(request):
     root = data_root(request.param)
