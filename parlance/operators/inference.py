@@ -35,6 +35,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Frames of neighbouring audio on each side of a separated block (10,000 samples).
+MARGIN_FRAMES = 25
+
 _LOADED: dict[str, Any] = {}
 
 
@@ -111,14 +114,19 @@ def separate_blocks(
     factory: Callable[[], Callable[[np.ndarray], dict[str, np.ndarray]]],
     block_frames: int,
     stems: tuple[str, ...] = ("background", "vocals"),
+    margin_frames: int = MARGIN_FRAMES,
 ) -> DataFrame:
     """Separate mono frames ``(audio_id, frame_no, samples)`` into stems.
 
-    Frames are grouped into blocks of ``block_frames`` consecutive frames;
-    the model gets a block's samples in time order and returns one array of
-    the same length per stem. Output: one row per (audio_id, frame_no, stem)
+    Frames are grouped into blocks of ``block_frames`` consecutive frames,
+    each with the ``margin_frames`` frames before and after it. The model gets
+    these samples in time order and returns one array of the same length per
+    stem, of which the block's own frames are kept. With a margin as long as
+    the audio that the model looks at around a sample, the result does not
+    depend on the block length. Output: one row per (audio_id, frame_no, stem)
     with the stem's samples cut back to the frame's length, or, for a block
-    that failed, one row per frame with ``error`` set and no samples.
+    that failed, one row per frame with ``error`` set and no samples. Only the
+    named ``stems`` are returned.
     """
     schema = T.StructType(
         [
@@ -135,6 +143,10 @@ def separate_blocks(
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("frame_no")
         lengths = [len(s) for s in block["samples"]]
+        own = (block["frame_no"] // block_frames == block["block"]).to_numpy()
+        if not own.any():  # behind the recording's end
+            return pd.DataFrame(columns=schema.names)
+        kept = block[own]
         try:
             model = loaded(key, factory)
             wave = np.concatenate([np.asarray(s, dtype=np.float32) for s in block["samples"]])
@@ -146,29 +158,29 @@ def separate_blocks(
                 if sum(len(p) for p in parts) != len(wave):
                     raise ValueError(f"stem {stem} has {sum(len(p) for p in parts)} samples, expected {len(wave)}")
                 rows.append(pd.DataFrame({
-                    "audio_id": block["audio_id"].to_numpy(),
-                    "frame_no": block["frame_no"].to_numpy(),
+                    "audio_id": kept["audio_id"].to_numpy(),
+                    "frame_no": kept["frame_no"].to_numpy(),
                     "stem": stem,
-                    "samples": parts,
+                    "samples": [part for part, inside in zip(parts, own) if inside],
                     "error": None,
                 }))
             return pd.concat(rows, ignore_index=True)
         except Exception as exc:
             return pd.DataFrame({
-                "audio_id": block["audio_id"].to_numpy(),
-                "frame_no": block["frame_no"].to_numpy(),
+                "audio_id": kept["audio_id"].to_numpy(),
+                "frame_no": kept["frame_no"].to_numpy(),
                 "stem": None,
                 "samples": None,
                 "error": _error(exc),
             })
 
+    first = F.greatest(F.floor((F.col("frame_no") - margin_frames) / block_frames), F.lit(0))
+    last = F.floor((F.col("frame_no") + margin_frames) / block_frames)
     blocks = mono.select(
         "audio_id", "frame_no", F.col("samples").cast("array<float>").alias("samples"),
-        F.floor(F.col("frame_no") / block_frames).alias("block"),
-    )
-    return blocks.groupBy("audio_id", "block").applyInPandas(
-        lambda pdf: run(pdf.drop(columns=["block"])), schema
+        F.explode(F.sequence(first, last)).alias("block"),
     )
+    return blocks.groupBy("audio_id", "block").applyInPandas(run, schema)
 
 
 # --- recognition over model batches -------------------------------------------

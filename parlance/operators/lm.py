@@ -35,6 +35,8 @@ FUSION_OFFSET = 0.5
 LN10 = math.log(10.0)
 
 BOS_ID, EOS_ID, UNK_ID = -1, -2, -3
+# Below the id of every word.
+NO_WORD = -1_000
 _SPECIAL_WORDS = {"<s>": BOS_ID, "</s>": EOS_ID, "<unk>": UNK_ID}
 # Unigram sets up to this size are shipped to tasks as a map.
 UNIGRAM_BROADCAST_MAX_ROWS = 5_000_000
@@ -193,9 +195,12 @@ def score_pairs(pairs: DataFrame, model: DataFrame) -> DataFrame:
         "s", F.when(F.col("k") == 0, F.array().cast("array<int>")).otherwise(F.col("s"))
     )
     probs = model.select(F.col("ids").alias("_gram"), F.col("logprob").alias("lp"))
-    backs = model.select(F.col("ids").alias("s"), F.col("backoff").alias("bo"))
+    backs = model.select(F.col("ids").alias("_back"), F.col("backoff").alias("bo"))
     with_lp = sfx.withColumn("_gram", F.concat("s", F.array("w"))).join(probs, "_gram", "left")
-    with_bo = with_lp.join(backs, "s", "left")
+    # An empty suffix has no back-off weight. Its key matches no entry and
+    # differs from pair to pair, so that these rows spread over all tasks.
+    nothing = F.array(F.lit(NO_WORD), F.hash("ctx", "w"))
+    with_bo = with_lp.withColumn("_back", F.when(F.col("k") == 0, nothing).otherwise(F.col("s"))).join(backs, "_back", "left")
     per_pair = with_bo.groupBy("ctx", "w").agg(
         F.collect_list(F.struct("k", "lp", "bo")).alias("sx")
     )

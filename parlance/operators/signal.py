@@ -33,6 +33,8 @@ PROMPT_FRAMES = 20
 SILENCE_SAMPLES = 8_000
 # Frames per block for the two-level scans over run boundaries.
 RUN_BLOCK_FRAMES = 8_192
+# Groups that a recording's frames are dealt over in joins with its facts.
+RECORDING_PARTS = 64
 
 
 def _ordered_concat(parts: Column, key: str, value: str) -> Column:
@@ -40,6 +42,20 @@ def _ordered_concat(parts: Column, key: str, value: str) -> Column:
     return F.flatten(F.transform(F.sort_array(parts), lambda p: p[value]))
 
 
+def join_recordings(
+    rows: DataFrame, recordings: DataFrame, how: str = "inner", part: str = "frame_no", parts: int = RECORDING_PARTS
+) -> DataFrame:
+    """Join frames or chunks to a table with one row per recording.
+
+    The join key has a part number taken from column ``part`` beside the
+    recording, and each recording's row is repeated once for each part. A
+    long recording so spreads over ``parts`` groups instead of one task.
+    """
+    numbered = rows.withColumn("_part", F.coalesce(F.pmod(F.col(part), F.lit(parts)), F.lit(0)).cast("int"))
+    repeated = recordings.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return numbered.join(repeated, ["audio_id", "_part"], how).drop("_part")
+
+
 # --- channels ---------------------------------------------------------------
 
 
@@ -98,7 +114,7 @@ def duration_from_samples(frames: DataFrame, recordings: DataFrame) -> DataFrame
 def flatten_estimate(frames: DataFrame) -> DataFrame:
     """All channels row-major in one sequence: position c*N + k, cut into frames."""
     n = sample_counts(frames).select("audio_id", F.col("n_samples").alias("_N"))
-    src = frames.join(n, "audio_id").select(
+    src = join_recordings(frames, n).select(
         "audio_id",
         (F.col("channel") * F.col("_N") + F.col("frame_no") * FRAME).alias("p0"),
         F.size("samples").alias("L"),
@@ -144,7 +160,7 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
     info = rates.join(lengths, "audio_id").withColumn(
         "jmax", F.floor((F.col("N") - 1) * target / F.col("r")).cast("bigint")
     )
-    src = mono.join(info, "audio_id")
+    src = join_recordings(mono, info)
     k_lo = F.col("frame_no") * FRAME
     k_hi = k_lo + F.size("samples") - 1
     last_out = F.floor(F.col("jmax") / FRAME)
@@ -187,8 +203,8 @@ def mono_16k(frames: DataFrame, recordings: DataFrame, target: int = TARGET_RATE
     """Every recording with frames as mono frames at ``target`` Hz."""
     mono = mono_mixdown(frames)
     at_rate = recordings.where(F.col("sample_rate") == target).select("audio_id")
-    kept = mono.join(at_rate, "audio_id", "left_semi")
-    other = mono.join(recordings.where(F.col("sample_rate") != target).select("audio_id"), "audio_id", "left_semi")
+    kept = join_recordings(mono, at_rate, "left_semi")
+    other = join_recordings(mono, recordings.where(F.col("sample_rate") != target).select("audio_id"), "left_semi")
     return kept.unionByName(resample_fixed_rate(other, recordings, target))
 
 

@@ -34,10 +34,9 @@ def vocals_from_stems(stems: DataFrame) -> tuple[DataFrame, DataFrame]:
     failed = stems.where(F.col("error").isNotNull()).select("audio_id").distinct()
     vocals = (
         stems.where(F.col("stem") == "vocals")
-        .join(failed, "audio_id", "left_anti")
         .select("audio_id", "frame_no", "samples")
     )
-    return vocals, failed
+    return sig.join_recordings(vocals, failed, "left_anti"), failed
 
 
 def stem_split(
@@ -48,7 +47,7 @@ def stem_split(
 ) -> DataFrame:
     """Vocals of every recording; a recording with a failing block yields nothing."""
     mono = sig.mono_mixdown(read_table(spark, root, "frames"))
-    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
+    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
     return vocals_from_stems(stems)[0]
 
 
@@ -76,9 +75,9 @@ def vocals_job(
         todo = todo.join(spark.read.parquet(table).select("audio_id").distinct(), "audio_id", "left_anti")
     except AnalysisException:
         pass
-    frames = read_table(spark, root, "frames").join(todo.select("audio_id"), "audio_id", "left_semi")
+    frames = sig.join_recordings(read_table(spark, root, "frames"), todo.select("audio_id"), "left_semi")
     mono = sig.mono_16k(frames, recordings)
-    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES))
+    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
     vocals, failed = vocals_from_stems(stems)
     vocals.write.mode("append").parquet(table)
     failed.write.mode("overwrite").parquet(output_dir(spark, "vocals_failed", root))

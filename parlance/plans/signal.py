@@ -29,7 +29,7 @@ def channel_select(spark: SparkSession, root: str) -> DataFrame:
 def resample_fixed_rate(spark: SparkSession, root: str) -> DataFrame:
     rec = _recordings(spark, root)
     other = rec.where(F.col("sample_rate") != ops.TARGET_RATE).select("audio_id")
-    mono = ops.mono_mixdown(_frames(spark, root).join(other, "audio_id", "left_semi"))
+    mono = ops.mono_mixdown(ops.join_recordings(_frames(spark, root), other, "left_semi"))
     return ops.resample_fixed_rate(mono, rec)
 
 
@@ -78,7 +78,7 @@ def chunks(spark: SparkSession, root: str) -> DataFrame:
     names = ops.chunk_names(segs, _recordings(spark, root))
     rows = slices.join(names, ["audio_id", "seg_no"])
     broken = rows.where(F.size("samples") != F.col("n")).select("audio_id").distinct()
-    good = rows.join(broken, "audio_id", "left_anti")
+    good = ops.join_recordings(rows, broken, "left_anti", part="seg_no")
     return good.select("audio_id", "seg_no", "folder", "name", "start", "end", "samples")
 
 

@@ -83,6 +83,22 @@ def test_stems_add_up_to_the_input(spark, dataset):
         assert np.allclose(total, r["samples"], atol=1e-5)
 
 
+def test_block_length_does_not_change_vocals(spark):
+    mono = sig.mono_mixdown(read_table(spark, data_root("sf0.01"), "frames")).checkpoint()
+
+    def vocals(block):
+        rows = host.separate_blocks(mono, "sep", MovingAverageSeparator, block, ("vocals",)).collect()
+        assert {r["stem"] for r in rows} == {"vocals"}
+        assert len(rows) == mono.count()
+        return {(r["audio_id"], r["frame_no"]): r["samples"] for r in rows}
+
+    whole = vocals(1_000_000)
+    for block in (4, 150):
+        got = vocals(block)
+        assert got.keys() == whole.keys()
+        assert all(np.allclose(got[k], whole[k], atol=1e-7) for k in whole)
+
+
 class FailsOnRecording:
     """Separator that raises inside one recording (made up for the test)."""
 

@@ -4,6 +4,8 @@ Small blocks put run boundaries, open runs and merged gaps across block
 edges, which the default block size rarely does on small tables.
 """
 
+import re
+
 import pytest
 
 from parlance.operators import signal as sig
@@ -23,6 +25,24 @@ def test_block_size_does_not_change_segments(spark, dataset):
         assert got == want, block
 
 
+def test_no_shuffle_gathers_a_recording_in_one_task(spark):
+    """Frames with samples never move by recording alone, also without broadcasts."""
+    root = data_root("sf0.001")
+    frames, recordings = (read_table(spark, root, name) for name in ("frames", "recordings"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (sig.flatten_estimate(frames), sig.mono_16k(frames, recordings)):
+            plan = job._jdf.queryExecution().executedPlan().toString()
+            lines = plan.split("\n")
+            alone = [k for k, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(audio_id#\d+L?, \d+\)", line)]
+            # what moves by recording alone are facts and partial sums, one row per recording and task
+            assert all("partial_" in lines[k + 1] or "samples" not in lines[k + 1] for k in alone)
+            assert "_part" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_runs_span_blocks(spark):
     rows = [(1, f, 400, 0.5, f not in (3, 4, 20)) for f in range(30)]
     energy = spark.createDataFrame(rows, "audio_id long, frame_no long, n int, rms double, active boolean")
