@@ -67,7 +67,7 @@ def vocals_job(
     recordings = read_table(spark, root, "recordings")
     media = read_table(spark, root, "media_files")
     table = output_dir(spark, "vocals", root)
-    on_disk = media.select(F.col("path").alias("vocals_path"))
+    on_disk = media.where(F.col("path").startswith("vocals/")).select(F.col("path").alias("vocals_path"))
     todo = recordings.select(
         "audio_id", F.concat(F.lit("vocals/"), base_name(F.col("path"))).alias("vocals_path")
     ).join(on_disk, "vocals_path", "left_anti")
