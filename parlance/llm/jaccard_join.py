@@ -17,6 +17,8 @@ from parlance.session import materialize
 ORDER_BITS = 18
 #: Columns of a set's sketch of 256 bits.
 SKETCH = ("sketch_a", "sketch_b", "sketch_c", "sketch_d")
+#: Sets with more shingles, which fill that sketch, also have one with a bit or more for each shingle.
+WIDE_FROM = 512
 #: Row keys (8 bytes each) that are sent to every task; more are joined by a shuffle.
 SENT_KEYS = 2_000_000
 
@@ -53,7 +55,7 @@ def near_duplicate_groups(
     keyed = materialize(
         rows.mapInArrow(
             _prefixes(words, percent, counts),
-            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key long, node long, n long, {', '.join(f'{c} long' for c in SKETCH)}, prefix array<long>",
+            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, row_key long, node long, n long, {', '.join(f'{c} long' for c in SKETCH)}, wide array<long>, prefix array<long>",
         )
     )
     nodes = keyed.where("n > 0").groupBy("node").agg(F.count("*").cast("int").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -61,14 +63,14 @@ def near_duplicate_groups(
     leaders = postings.groupBy("token").agg(F.max(F.struct("copies", "n", "at", "node")).alias("lead"), F.count("*").alias("held")).where("held > 1")
     shared = materialize(postings.join(leaders, "token").select("token", "node", "n", "at", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "n", "at")]))
     facts = keyed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in SKETCH]
+        F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in (*SKETCH, "wide")]
     )
     facts = materialize(facts)
 
     led = shared.where("node <> lead_node").where(_may_reach(percent, "n", "lead_n", "at", "lead_at"))
     led = _close_sketches(led.select(F.col("node").alias("u"), F.col("lead_node").alias("v"), (F.col("n") + F.col("lead_n")).alias("both")).distinct(), facts, percent)
     roots = _linked(rows, led, facts, words, percent)
-    rest = materialize(_across_components(shared, roots, facts, percent))
+    rest = _close_sketches(_across_components(shared, roots, facts, percent), facts, percent)
     roots = _linked(rows, rest, facts, words, percent, roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
 
     grouped = keyed.join(roots, "node", "left").select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
@@ -110,7 +112,7 @@ def _across_components(shared: DataFrame, roots: DataFrame, facts: DataFrame, pe
         & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))) & _may_reach(percent, "a.n", "b.n", "a.at", "b.at")
         & _close("a.", "b.", F.col("a.n") + F.col("b.n"), percent)
     )
-    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    return a.join(b, near).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"), (F.col("a.n") + F.col("b.n")).alias("both")).distinct()
 
 
 def _close(u: str, v: str, both: Column, percent: int) -> Column:
@@ -122,8 +124,18 @@ def _close(u: str, v: str, both: Column, percent: int) -> Column:
 
 def _close_sketches(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches allow that they are similar."""
-    u, v = (facts.select(F.col("node").alias(k), *[F.col(c).alias(f"{k}_{c}") for c in SKETCH]) for k in "uv")
-    return materialize(pairs.join(u, "u").join(v, "v").where(_close("u_", "v_", F.col("both"), percent)).select("u", "v"))
+    u, v = (facts.select(F.col("node").alias(k), *[F.col(c).alias(f"{k}_{c}") for c in (*SKETCH, "wide")]) for k in "uv")
+    near = _close("u_", "v_", F.col("both"), percent) & _close_wide(F.col("u_wide"), F.col("v_wide"), F.col("both"), percent)
+    return materialize(pairs.join(u, "u").join(v, "v").where(near).select("u", "v"))
+
+
+def _close_wide(u: Column, v: Column, both: Column, percent: int) -> Column:
+    """The same bound on wide sketches. One of twice the other's length is
+    folded onto it; a missing or far shorter one decides nothing."""
+    long, short = F.when(F.size(u) > F.size(v), u).otherwise(v), F.when(F.size(u) > F.size(v), v).otherwise(u)
+    folded = F.transform(short, lambda bits, i: F.bit_count(bits.bitwiseXOR(F.get(long, i)).bitwiseXOR(F.coalesce(F.get(long, i + F.size(short)), F.lit(0).cast("long")))))
+    differ = F.aggregate(folded, F.lit(0), lambda total, bits: total + bits)
+    return (F.size(long) > 2 * F.size(short)) | (F.lit(100 + percent) * differ <= F.lit(100 - percent) * both)
 
 
 def _linked(rows: DataFrame, pairs: DataFrame, facts: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
@@ -169,7 +181,7 @@ def _prefixes(words: int, percent: int, counts: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, prefixes = [], [], []
+            names, sizes, prefixes, wide = [], [], [], []
             for text in _documents(batch.column("text")):
                 own, first = np.unique(T.shingle_hashes(text, words), return_index=True)
                 common = counts[(text >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]
@@ -177,19 +189,24 @@ def _prefixes(words: int, percent: int, counts: np.ndarray):
                 n = len(own)
                 prefixes.append(own[np.argsort(rarest, kind="stable")[: n - (percent * n + 99) // 100 + 1]])
                 sizes.append(n)
-                # the sum names the set; the sketch has a bit for each slot hit an odd number of times
-                odd = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                names.append((_name(own), *np.packbits(odd.astype(np.uint8)).view(np.uint64)))
+                names.append((_name(own), *_odd_slots(own, 256)))  # the sum names the set
+                wide.append(_odd_slots(own, 1 << (n - 1).bit_length()) if n > WIDE_FROM else own[:0])
             keys = np.array(names, dtype=np.uint64).reshape(-1, 5).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(keys[:, 0]), pa.array(np.array(sizes, dtype=np.int64)),
-                 *(pa.array(keys[:, k]) for k in range(1, 5)), T.list_column([p.view(np.int64) for p in prefixes], pa.int64())],
-                ["doc_id", "row_key", "node", "n", *SKETCH, "prefix"],
+                 *(pa.array(keys[:, k]) for k in range(1, 5)), T.list_column([w.view(np.int64) for w in wide], pa.int64()), T.list_column([p.view(np.int64) for p in prefixes], pa.int64())],
+                ["doc_id", "row_key", "node", "n", *SKETCH, "wide", "prefix"],
             )
 
     return run
 
 
+def _odd_slots(shingles: np.ndarray, slots: int) -> np.ndarray:
+    """A bit for each slot that an odd number of shingles hit."""
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _name(shingles: np.ndarray) -> np.uint64:
     return T.mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)
 
