@@ -197,10 +197,15 @@ def train_crf(table: list[tuple[str, list[tuple[str, int, int]]]], rounds: int =
 
 
 def labelled_table(docs: DataFrame, text_col: str = "text", *, rows: int = 2_000) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """A small training table: lines with a digit or an @ out of ``docs``, at
-    most ``rows`` chosen by a hash of the line, with the spans of the patterns."""
+    """A small training table: different lines with a digit or an @ out of
+    ``docs``, with the spans of the patterns. Lines are dealt into ``rows``
+    groups by their hash and each group gives one, so the driver gets no more
+    than that from any number of tasks."""
     lines = docs.select(F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("line")).where(F.col("line").rlike("[0-9@]") & (F.length("line") < 5_000))
-    return [(r.line, pattern_spans(r.line)) for r in lines.orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
+    lines = lines.withColumn("hash", F.xxhash64("line"))
+    chosen = lines.groupBy(F.pmod("hash", F.lit(rows))).agg(F.min("hash").alias("hash")).select("hash")
+    found = lines.join(F.broadcast(chosen), "hash", "left_semi").select("line").distinct().collect()
+    return [(line, pattern_spans(line)) for line in sorted(r.line for r in found)]
 
 
 def find_personal_data(docs: DataFrame, model: CrfModel, text_col: str = "text") -> DataFrame:
