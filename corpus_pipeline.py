@@ -26,8 +26,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    kept = line_dedup.apply_bitmaps(docs, line_dedup.shared_line_bitmaps(docs))
+    """Documents with their own lines: a line that ten or more of them share
+    stays in the first one only, so that no text is lost with its copies.
+    Documents that this leaves without a word go."""
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.shared_line_bitmaps(docs, keep_first=True, keep_repeats=True))
+    kept = kept.where((F.col("n_dropped") == 0) | (line_dedup.line_key(F.col("text")) != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*[f"`{c}`" for c in docs.columns])

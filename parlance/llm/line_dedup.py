@@ -22,11 +22,14 @@ def line_key(line: Column) -> Column:
     return F.when(F.char_length(trimmed) == F.octet_length(trimmed), F.lower(trimmed)).otherwise(F.translate(trimmed, UPPER, LOWER))
 
 
-def shared_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
+def shared_line_bitmaps(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_docs: int = 10, keep_first: bool = False, keep_repeats: bool = False
+) -> DataFrame:
     """Which lines to keep, for every document that loses one.
 
     A line goes if its key stands in at least ``min_docs`` documents; with
-    ``keep_first`` its first occurrence by id and place stays. Blank lines
+    ``keep_first`` its first occurrence by id and place stays, and with
+    ``keep_repeats`` as well every other one in that document. Blank lines
     always stay. Returns ``row_key`` (a hash of id and text), ``n_dropped``
     and ``keep``, a run-length bitmap: runs of kept lines as (first line from
     0, number of lines). Rows equal in id and text count as one document.
@@ -50,7 +53,7 @@ def shared_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     common = opens.groupBy("a", "b").agg(*totals).where(F.col("n_docs") >= min_docs)
     dropped = lines.drop("doc_id").join(common, ["a", "b"])
     if keep_first:
-        dropped = dropped.where("row_key <> first.row_key or at <> first.at")
+        dropped = dropped.where("row_key <> first.row_key" if keep_repeats else "row_key <> first.row_key or at <> first.at")
 
     ends = F.concat(F.array(F.lit(-1)), F.col("gone"), F.array(F.lit(2**31 - 1)))
     runs = bind(ends, lambda e: F.transform(F.slice(e, F.lit(1), F.size(e) - 1), lambda at, k: F.struct((at + 1).alias("first"), (F.get(e, k + 1) - at - 1).alias("count"))))

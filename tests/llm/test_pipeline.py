@@ -1,6 +1,7 @@
-"""The whole pipeline on the smallest tables and on no documents."""
+"""The whole pipeline on the smallest tables, on copies and on no documents."""
 
 import corpus_pipeline
+from parlance.llm import queries, sentencepiece_codec
 from parlance.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -13,3 +14,15 @@ def test_every_stage_keeps_the_columns_and_ends_in_tokens(spark):
     out = corpus_pipeline.run(spark, root)
     assert out.columns == ["doc_id", "token_ids", "token_starts", "token_ends"]
     assert 0 < out.count() < docs.count()
+
+
+def test_a_text_with_many_copies_comes_out_once(spark, tmp_path):
+    docs = read_table(spark, data_root("sf0.001"), "documents").where("lang = 'en'")
+    # A song made up for this test.
+    song = "The river and the stone\nwere waiting for the rain\n\nOh the garden of the morning\nthat is where they all remain\n\nOh the garden of the morning"
+    copies = spark.createDataFrame([(10_000 + k, song, "en", "made", len(song)) for k in range(12)], docs.schema)
+    docs.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
+    read_table(spark, data_root("sf0.001"), "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 10000").collect()
+    model = sentencepiece_codec.SentencePieceModel.load(queries.tokenizer_model())
+    assert [(r.doc_id, model.decode(r.token_ids)) for r in out] == [(10_000, song)]
