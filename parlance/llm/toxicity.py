@@ -85,7 +85,9 @@ def train_toxicity(
 
     Class counts and the final line come from up to about ``sample`` labelled
     rows of each class, chosen by a hash of the id: three quarters for the
-    counts, one for the line. The shared counts cover every text of ``docs``.
+    counts, one for the line, whose offset then moves from the share of toxic
+    rows in this sample to that in ``labels``. The shared counts cover every
+    text of ``docs``.
     Without labelled rows of both classes every text scores 0.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -101,9 +103,9 @@ def train_toxicity(
     sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << 25, dtype=np.int8))
-    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    share = F.when(F.col("label") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
-    chosen = marked.where(place < share * 1_000_000).withColumn("tune", F.pmod(F.xxhash64("id", F.lit("tune")), F.lit(4)) == 0)
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
+    ordinary, toxic = (min(1.0, sample / sizes[label]) for label in (0, 1))
+    chosen = marked.where(place < F.when(F.col("label") == 1, toxic).otherwise(ordinary) * (1 << 40)).withColumn("tune", F.pmod(F.xxhash64("id", F.lit("tune")), F.lit(4)) == 0)
     chosen = texts.join(F.broadcast(chosen), "id").select("text", "label", "tune")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +134,8 @@ def train_toxicity(
             yield pa.RecordBatch.from_arrays([pa.array(_highest_windows(batch.column(0), ratios)), batch.column(1)], ["height", "label"])
 
     tuned = chosen.where("tune").select("text", "label").mapInArrow(windows, "height double, label int").toArrow()
-    return ToxicityModel(ratios, *_fit_line(tuned["height"].to_numpy(), tuned["label"].to_numpy()))
+    slope, offset = _fit_line(tuned["height"].to_numpy(), tuned["label"].to_numpy())
+    return ToxicityModel(ratios, slope, offset - float(np.log(toxic / ordinary)))
 
 
 def _fit_line(height: np.ndarray, label: np.ndarray) -> tuple[float, float]:
