@@ -361,12 +361,14 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text") -> Da
 
 
 def round_trip_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text, decode its ids again, and return digests of both.
+    """Encode every text with the places of its pieces, decode its ids again,
+    and return digests of all three.
 
     One row per input row: ``doc_id``, ``n_tokens`` (with the end id),
-    ``ids_sha256`` (ids in decimal, joined by blanks), ``decoded_sha256`` and
+    ``ids_sha256`` (ids in decimal, joined by blanks), ``decoded_sha256``,
     ``same_text`` (the decoded text equals the original; a null counts as
-    empty). No token list leaves the task.
+    empty) and ``spans_sha256`` (start and end byte of each token in turn, as
+    little-endian 32-bit numbers). No token list leaves the task.
     """
     model = SentencePieceModel.load(model_path)
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -380,9 +382,11 @@ def round_trip_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id",
                 for text, found in zip(texts, model.segments(texts)):
                     ids = " ".join([*[s[0] for s in found], end])
                     decoded = model.finish("".join([s[1] for s in found]))
-                    rows.append((ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), decoded == text))
-            columns = [pa.array(c) for c in zip(*rows)] or [pa.array([], t) for t in (pa.int64(), pa.string(), pa.string(), pa.bool_())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "same_text"])
+                    _, starts, ends = model._project(text, found)
+                    digests = [hashlib.sha256(b).hexdigest() for b in (ids.encode(), decoded.encode(), np.stack([starts, ends], axis=1).astype("<i4").tobytes())]
+                    rows.append((len(starts), *digests[:2], decoded == text, digests[2]))
+            columns = [pa.array(c) for c in zip(*rows)] or [pa.array([], t) for t in (pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "same_text", "spans_sha256"])
 
     id_type = chosen.schema["doc_id"].dataType.simpleString()
-    return chosen.mapInArrow(run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string, same_text boolean")
+    return chosen.mapInArrow(run, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string, same_text boolean, spans_sha256 string")
