@@ -7,11 +7,13 @@ document and returns one row per document, or per document and test item.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.llm import decontamination, jaccard_join, language_id, line_dedup, pii, quality, secret_scan, sentencepiece_codec, sharding, toxicity
+from parlance.llm import decontamination, jaccard_join, language_id, line_dedup, pii, quality, secret_scan, sentencepiece_codec, sharding, token_files, toxicity
+from parlance.session import checkpoint_dir
 from parlance.sources.tables import read_table
 
 SHARDS = 8
@@ -114,3 +116,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Test items that stand in documents."""
     index = decontamination.build_index(read_table(spark, root, "benchmark"))
     return decontamination.find_test_items(read_table(spark, root, "documents"), index)
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, written as ORC files and read back: where
+    each document starts among all ids, how many it has, and their checksum."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, root, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.token_checksums(token_files.read_token_files(spark, folder))

@@ -23,6 +23,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+EXACT = np.arange(256, dtype=np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -77,8 +78,9 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 18) -> np.ndarray:
-    """64-bit hash of every word, lower-cased: a polynomial in its bytes.
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 18, letters: np.ndarray = LOWER) -> np.ndarray:
+    """64-bit hash of every word: a polynomial in its bytes, which are looked
+    up in ``letters`` (``LOWER``: A-Z count as a-z; ``EXACT``: as they are).
 
     Prefix sums give all words of a piece at once; dividing by the power at
     the word's start makes the hash independent of its place.
@@ -91,7 +93,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: in
         size = max(piece, int(high - low))
         up, down = _powers(size) if size == piece else _powers.__wrapped__(size)
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum((LOWER[data[low:high]].astype(np.uint64) + np.uint64(1)) * up[: high - low], out=sums[1:])
+        np.cumsum((letters[data[low:high]].astype(np.uint64) + np.uint64(1)) * up[: high - low], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
     return mix(out)
