@@ -6,8 +6,9 @@ tests known answers: a real deployment passes its own factories instead.
 * ``PeakNormaliser`` (enhancement): waveform divided by its peak magnitude.
 * ``MovingAverageSeparator`` (separation): background = centred moving
   average, vocals = input minus background, so the stems add up to the input.
-* ``LevelRecogniser`` (recognition): one character per 0.1 s of audio from
-  its RMS level, a deterministic stand-in for a transcript.
+* ``LoudSampleCounter`` (recognition): the number of loud samples as text, a
+  deterministic stand-in for a transcript, with the checks that a recogniser
+  makes of its input.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-# RMS level ladder of the level recogniser, quietest first.
-LEVEL_SYMBOLS = " .:-=+*#%@"
+# Of the samples of one recording, the largest share that may be clipped.
+CLIPPED_SHARE = 1 / 16_000
 
 
 class PeakNormaliser:
@@ -40,23 +41,22 @@ class MovingAverageSeparator:
         return {"background": background, "vocals": x - background}
 
 
-class LevelRecogniser:
-    def __init__(self, rate: int = 16_000, step_s: float = 0.1, full_scale: float = 0.5) -> None:
-        self.step = int(rate * step_s)
-        self.full_scale = full_scale
+def check_audio(wave: np.ndarray) -> np.ndarray:
+    """The samples as doubles; raises if one is missing or not finite, or if
+    too many lie outside -1 to 1."""
+    x = np.asarray(wave, dtype=np.float64)
+    if not np.isfinite(x).all() or np.count_nonzero(np.abs(x) > 1) > CLIPPED_SHARE * len(x):
+        raise ValueError("bad audio")
+    return x
+
+
+class LoudSampleCounter:
+    def __init__(self, level: float = 0.1, prefix: str = "") -> None:
+        self.level = level
+        self.prefix = prefix
 
     def text(self, wave: np.ndarray) -> str:
-        n = len(wave) // self.step
-        if n == 0:
-            return ""
-        x = np.asarray(wave[: n * self.step], dtype=np.float64).reshape(n, self.step)
-        rms = np.sqrt(np.mean(x * x, axis=1))
-        top = len(LEVEL_SYMBOLS) - 1
-        idx = np.minimum((rms / self.full_scale * top).astype(int), top)
-        return "".join(LEVEL_SYMBOLS[i] for i in idx)
+        return f"{self.prefix}{np.count_nonzero(np.abs(check_audio(wave)) >= self.level)}"
 
     def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
-        """Rows whose audio is shorter than one step get no result."""
-        keep = batch[[len(s) >= self.step for s in batch["samples"]]]
-        keys = keep.drop(columns=["samples"])
-        return keys.assign(text=[self.text(np.asarray(s)) for s in keep["samples"]])
+        return batch.drop(columns=["samples"]).assign(text=[self.text(s) for s in batch["samples"]])

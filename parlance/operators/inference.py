@@ -14,8 +14,9 @@ Three shapes, all Arrow-batched (no row-at-a-time Python UDF):
   ``(audio_id, block)``). A block is a bounded group whatever the recording's
   length, so a recording holding a large share of all frames spreads over
   many tasks.
-* ``recognise_batches``: a model batch of rows in, at most as many rows out,
-  keyed (``applyInPandas`` over a batch id from ``fixed_size_batches``).
+* ``recognise``: up to ``n`` rows in one model call, at most as many rows out,
+  keyed (``mapInPandas``). Calls are cut from the rows of a partition as they
+  stream by, so audio is neither sorted nor shuffled for them.
 
 A failing row never stops the job: it comes out with a non-null ``error``
 and no result. When a whole batch fails, its rows are retried one by one so
@@ -59,7 +60,8 @@ def loaded(key: str, factory: Callable[[], Any]) -> Any:
 
 
 def _error(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}"
+    """The error's text, or its kind if it has none."""
+    return str(exc) or type(exc).__name__
 
 
 def _fields(df: DataFrame, names: list[str]) -> list[T.StructField]:
@@ -183,64 +185,56 @@ def separate_blocks(
     return blocks.groupBy("audio_id", "block").applyInPandas(run, schema)
 
 
-# --- recognition over model batches -------------------------------------------
+# --- recognition, several rows a call ------------------------------------------
 
 
-def recognise_batches(
+def recognise(
     rows: DataFrame,
     keys: list[str],
-    batch_col: str,
     inputs: list[str],
     model_name: str,
     factory: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
     outputs: T.StructType,
+    n: int = 64,
 ) -> DataFrame:
-    """Run a recogniser over each batch (rows sharing ``batch_col``).
+    """Run a recogniser over all rows, at most ``n`` of them in one call.
 
     The model gets a pandas frame with ``keys`` and ``inputs`` and returns a
     frame with ``keys`` and the ``outputs`` fields, at most one row per input
-    key; keys it leaves out produce nothing. Output rows carry ``keys``,
-    ``batch_col``, the outputs and ``error``.
+    key; keys it leaves out produce nothing. Which rows share a call depends
+    on how the rows lie and must not matter to the model. If a call fails, its
+    rows are given to the model one by one. Output rows carry ``keys``, the
+    outputs and ``error``.
     """
-    schema = T.StructType(
-        _fields(rows, [*keys, batch_col]) + list(outputs.fields) + [T.StructField("error", T.StringType())]
-    )
     out_names = [f.name for f in outputs.fields]
+    schema = T.StructType(_fields(rows, keys) + list(outputs.fields) + [T.StructField("error", T.StringType())])
     cache = model_key(model_name, factory)
 
-    def checked(model, pdf: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame(model(pdf[[*keys, *inputs]].reset_index(drop=True)))
-        given = pd.MultiIndex.from_frame(pdf[keys])
+    def checked(call: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame(loaded(cache, factory)(call[[*keys, *inputs]].reset_index(drop=True)))
         got = pd.MultiIndex.from_frame(out[keys])
         if got.duplicated().any():
             raise ValueError("model returned a key twice")
-        if not got.isin(given).all():
+        if not got.isin(pd.MultiIndex.from_frame(call[keys])).all():
             raise ValueError("model returned a key it was not given")
-        return out[[*keys, *out_names]]
+        return out[[*keys, *out_names]].assign(error=None)
 
-    def failed(one: pd.DataFrame, exc: BaseException) -> pd.DataFrame:
-        rows_out = one[keys].reset_index(drop=True)
-        for n in out_names:
-            rows_out[n] = None
-        return rows_out.assign(error=_error(exc))
-
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        batch_id = batch[batch_col].iloc[0]
+    def results(call: pd.DataFrame) -> Iterator[pd.DataFrame]:
         try:
-            res = checked(loaded(cache, factory), batch).assign(error=None)
-        except Exception:
-            parts = []
-            for i in range(len(batch)):
-                one = batch.iloc[[i]]
-                try:
-                    parts.append(checked(loaded(cache, factory), one).assign(error=None))
-                except Exception as exc:
-                    parts.append(failed(one, exc))
-            res = pd.concat(parts, ignore_index=True)
-        res[batch_col] = batch_id
-        return res[[f.name for f in schema.fields]]
+            yield checked(call)
+        except Exception as exc:
+            if len(call) == 1:
+                yield call[keys].assign(**dict.fromkeys(out_names), error=_error(exc))
+            else:
+                for at in range(len(call)):
+                    yield from results(call.iloc[[at]])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), n):
+                yield from results(batch.iloc[first : first + n])
 
-    return rows.select(*keys, batch_col, *inputs).groupBy(batch_col).applyInPandas(run, schema)
+    return rows.select(*keys, *inputs).mapInPandas(run, schema)
 
 
 def split_errors(results: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -201,9 +201,13 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
 
 def mono_16k(frames: DataFrame, recordings: DataFrame, target: int = TARGET_RATE) -> DataFrame:
     """Every recording with frames as mono frames at ``target`` Hz."""
-    mono = mono_mixdown(frames)
-    at_rate = recordings.where(F.col("sample_rate") == target).select("audio_id")
-    kept = join_recordings(mono, at_rate, "left_semi")
+    return at_rate(mono_mixdown(frames), recordings, target)
+
+
+def at_rate(mono: DataFrame, recordings: DataFrame, target: int = TARGET_RATE) -> DataFrame:
+    """Mono frames of all known recordings at ``target`` Hz: kept as they are
+    at that rate already, resampled at any other."""
+    kept = join_recordings(mono, recordings.where(F.col("sample_rate") == target).select("audio_id"), "left_semi")
     other = join_recordings(mono, recordings.where(F.col("sample_rate") != target).select("audio_id"), "left_semi")
     return kept.unionByName(resample_fixed_rate(other, recordings, target))
 
@@ -365,13 +369,17 @@ def chunk_names(segments: DataFrame, recordings: DataFrame) -> DataFrame:
 
 
 def segment_slice(segments: DataFrame, frames: DataFrame, channel: int = 0) -> DataFrame:
-    """Samples ``[start, end)`` of one channel for every segment.
+    """Samples ``[start, end)`` of one channel for every segment."""
+    return slice_mono(segments, channel_select(frames, channel))
+
+
+def slice_mono(segments: DataFrame, mono: DataFrame) -> DataFrame:
+    """Samples ``[start, end)`` of mono frames for every segment.
 
     Each segment is exploded to the frame numbers it covers and equi-joined
     to the frames - never a range join - then trimmed and reassembled in
     frame order.
     """
-    ch = channel_select(frames, channel)
     cover = segments.select(
         "audio_id",
         "seg_no",
@@ -381,7 +389,7 @@ def segment_slice(segments: DataFrame, frames: DataFrame, channel: int = 0) -> D
             F.sequence(F.floor(F.col("start") / FRAME), F.floor((F.col("end") - 1) / FRAME))
         ).alias("frame_no"),
     )
-    joined = cover.join(ch, ["audio_id", "frame_no"])
+    joined = cover.join(mono, ["audio_id", "frame_no"])
     off = F.col("frame_no") * FRAME
     lo = F.greatest(F.col("start") - off, F.lit(0))
     hi = F.least(F.col("end") - off, F.size("samples"))

@@ -1,4 +1,4 @@
-"""Model-hosting jobs: separation, enhancement and batched recognition.
+"""Model-hosting jobs: separation, enhancement and recognition.
 
 Each job takes a model factory; without one it runs the plain baseline
 models, so the whole chain can be exercised without trained weights.
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +17,9 @@ from pyspark.sql import types as T
 from parlance.functions.paths import base_name
 from parlance.operators import inference as host
 from parlance.operators import signal as sig
-from parlance.operators.baseline_models import LevelRecogniser, MovingAverageSeparator, PeakNormaliser
-from parlance.operators.batches import fixed_size_batches
-from parlance.plans.signal import chunk_duration_gate, chunks
+from parlance.operators.baseline_models import LoudSampleCounter, MovingAverageSeparator, PeakNormaliser
+from parlance.operators.stage_table import StageTable
+from parlance.plans.signal import mono_16k_job
 from parlance.session import materialize, output_dir
 from parlance.sources.tables import read_table
 
@@ -51,37 +50,46 @@ def stem_split(
     return vocals_from_stems(stems)[0]
 
 
+def separated_vocals(frames: DataFrame, recordings: DataFrame, factory: Callable, model_name: str) -> tuple[DataFrame, DataFrame]:
+    """Vocals of these recordings as mono frames at 16 kHz, and the ids of those
+    that the model fails on. Frames of other recordings are left out."""
+    wanted = sig.join_recordings(frames, recordings.select("audio_id"), "left_semi")
+    stems = materialize(host.separate_blocks(sig.mono_mixdown(wanted), model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
+    vocals, failed = vocals_from_stems(stems)
+    vocals = vocals.withColumn("samples", F.col("samples").cast("array<double>"))
+    return sig.at_rate(vocals, recordings), failed
+
+
+VOCALS_COLUMNS = "audio_id long, frame_no long, samples array<double>"
+
+
 def vocals_job(
     spark: SparkSession,
     root: str,
     factory: Callable = MovingAverageSeparator,
     model_name: str = "separator",
 ) -> DataFrame:
-    """Separate every recording without vocals output yet; append its vocals.
-
-    A recording is done when the inventory holds ``vocals/<base name>`` of its
-    file or the vocals table already holds it. Vocals are mono at 16 kHz
-    (mixdown, then resampling for other rates). Failed recordings are listed
-    in a quarantine table and picked up again by the next run.
+    """Separate every recording without vocals output yet; keep its vocals as
+    mono frames at 16 kHz.
+
+    A recording is done when a listing of files holds ``vocals/<base name>`` of
+    its path, or when an earlier run finished it; one without a path is never
+    listed. Recordings that the model fails on are kept in a table of their own
+    and tried again by the next run, as are those that a stopped run left
+    half-written.
     """
     recordings = read_table(spark, root, "recordings")
-    media = read_table(spark, root, "media_files")
-    table = output_dir(spark, "vocals", root)
-    on_disk = media.where(F.col("path").startswith("vocals/")).select(F.col("path").alias("vocals_path"))
-    todo = recordings.select(
-        "audio_id", F.concat(F.lit("vocals/"), base_name(F.col("path"))).alias("vocals_path")
-    ).join(on_disk, "vocals_path", "left_anti")
-    try:
-        todo = todo.join(spark.read.parquet(table).select("audio_id").distinct(), "audio_id", "left_anti")
-    except AnalysisException:
-        pass
-    frames = sig.join_recordings(read_table(spark, root, "frames"), todo.select("audio_id"), "left_semi")
-    mono = sig.mono_16k(frames, recordings)
-    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
-    vocals, failed = vocals_from_stems(stems)
-    vocals.write.mode("append").parquet(table)
+    frames = read_table(spark, root, "frames")
+    listed = read_table(spark, root, "media_files").select("path").unionByName(read_table(spark, root, "vocals_files").select("path"))
+    path = F.concat(F.lit("vocals/"), base_name(F.col("path")))
+    missing = recordings.withColumn("path", path).join(listed, "path", "left_anti").select("audio_id", "sample_rate")
+    table = StageTable(spark, output_dir(spark, "vocals", root), VOCALS_COLUMNS, part="frame_no")
+    todo = materialize(missing.join(table.unfinished(frames), "audio_id"))
+    vocals, failed = separated_vocals(frames, todo, factory, model_name)
+    failed = materialize(failed)
+    table.add(vocals, todo.join(failed, "audio_id", "left_anti"))
     failed.write.mode("overwrite").parquet(output_dir(spark, "vocals_failed", root))
-    return spark.read.parquet(table)
+    return table.read()
 
 
 def enhance_map(
@@ -96,22 +104,38 @@ def enhance_map(
     return host.map_waveforms(slices, ["audio_id", "seg_no"], model_name, factory)
 
 
+TEXT = T.StructType([T.StructField("text", T.StringType())])
+
+
+def usable_length(low: float = 1.0, high: float = 30.0):
+    """Chunks at 16 kHz that a recogniser takes: ``low`` to under ``high`` seconds."""
+    seconds = (F.col("end") - F.col("start")) / sig.TARGET_RATE
+    return (seconds >= low) & (seconds < high)
+
+
+def chunk_keys(segments: DataFrame, recordings: DataFrame) -> DataFrame:
+    """``segments`` with ``key``, the path of each chunk's file."""
+    names = sig.chunk_names(segments, recordings).select("audio_id", "seg_no", F.concat_ws("/", "folder", "name").alias("key"))
+    return segments.join(names, ["audio_id", "seg_no"])
+
+
 def batched_inference(
     spark: SparkSession,
     root: str,
-    factory: Callable = LevelRecogniser,
+    factory: Callable = LoudSampleCounter,
     model_name: str = "recogniser",
     n: int = RECOGNITION_BATCH,
 ) -> DataFrame:
-    """Recognise every chunk of one to thirty seconds, in batches of ``n``.
+    """Recognise every speech chunk of one to thirty seconds, up to ``n`` in one
+    call of the model.
 
-    Chunks are numbered into batches in (folder, name) order; each batch is
-    one model call. Rows the model fails on come out with ``error`` set.
+    Chunks are cut from the mono recordings at 16 kHz. One row per chunk that
+    the model got: ``key`` is its file's path; where the model raised, ``text``
+    is null and ``error`` says why.
     """
-    usable = chunk_duration_gate(spark, root).select("audio_id", "seg_no")
-    rows = chunks(spark, root).join(usable, ["audio_id", "seg_no"], "left_semi")
-    batched = fixed_size_batches(rows, ["folder", "name", "audio_id", "seg_no"], n)
-    out = T.StructType([T.StructField("text", T.StringType())])
-    return host.recognise_batches(
-        batched, ["audio_id", "seg_no"], "batch_id", ["samples"], model_name, factory, out
-    )
+    mono = mono_16k_job(spark, root)
+    segments = materialize(sig.speech_segments(sig.frame_energy(mono)).where(usable_length()))
+    keys = chunk_keys(segments, read_table(spark, root, "recordings")).select("audio_id", "seg_no", "key")
+    chunks = sig.slice_mono(segments, mono).select("audio_id", "seg_no", "samples")
+    found = host.recognise(chunks, ["audio_id", "seg_no"], ["samples"], model_name, factory, TEXT, n)
+    return found.join(keys, ["audio_id", "seg_no"]).select("audio_id", "seg_no", "key", "text", "error")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parlance.operators import transcripts as ops
 from parlance.session import output_dir
+from parlance.sources.csv_cache import RESULT_FILE
 from parlance.sources.tables import read_table
 
 
@@ -36,10 +37,6 @@ def strip_rich_tags(spark: SparkSession, root: str) -> DataFrame:
     return ops.strip_tags(_outputs(spark, root))
 
 
-# Results files keep text exactly, outer blanks included.
-RESULT_FILE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 def tagged_asr_results(spark: SparkSession, root: str) -> DataFrame:
     """Write the tagged recogniser's results file (key, lang, text)."""
     rows = ops.tagged_asr_results(merged_results(spark, root))

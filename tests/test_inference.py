@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from parlance.operators import inference as host
 from parlance.operators import signal as sig
-from parlance.operators.baseline_models import LevelRecogniser, MovingAverageSeparator, PeakNormaliser
+from parlance.operators.baseline_models import LoudSampleCounter, MovingAverageSeparator
 from parlance.plans import inference
 from parlance.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def test_enhance_row_errors_are_quarantined(spark):
     assert len(res) == len(lengths)
     for r in res:
         if r["n"] > limit:
-            assert r["error"].startswith("ValueError") and r["samples"] is None
+            assert r["error"] == "too long" and r["samples"] is None
         else:
             assert r["error"] is None and len(r["samples"]) == r["n"]
 
@@ -130,60 +130,43 @@ def test_failing_recording_yields_nothing(spark):
     assert vocals.count() == mono.join(failed, "audio_id", "left_anti").count()
 
 
-class CountingRecogniser(LevelRecogniser):
-    """Writes one marker file per load, named by process id (test only)."""
+class CountingRecogniser(LoudSampleCounter):
+    """Writes one marker file per load and one per call (test only)."""
 
     def __init__(self, folder, bad_keys=()):
         super().__init__()
-        self.bad = set(bad_keys)
-        open(os.path.join(folder, f"{os.getpid()}-{id(self)}"), "w").close()
+        self.folder, self.bad = folder, set(bad_keys)
+        open(os.path.join(folder, f"load-{os.getpid()}-{id(self)}"), "w").close()
 
     def __call__(self, batch):
-        bad = [(a, s) for a, s in zip(batch["audio_id"], batch["seg_no"]) if (a, s) in self.bad]
-        if bad:
-            raise ValueError(f"cannot read {bad[0]}")
-        return super().__call__(batch)
-
-
-def test_recogniser_batches_and_quarantine(spark):
-    root = data_root("sf0.01")
-    frames = read_table(spark, root, "frames")
-    slices = sig.segment_slice(sig.segments_from_frames(frames), frames)
-    keys = sorted((r[0], r[1]) for r in slices.select("audio_id", "seg_no").collect())
-    bad = {keys[0], keys[-1]}
-    folder = tempfile.mkdtemp(prefix="loads-")
-    rows = slices.withColumn("batch_id", F.pmod(F.col("seg_no"), F.lit(3)))
-    out = host.recognise_batches(
-        rows, ["audio_id", "seg_no"], "batch_id", ["samples"], "counting",
-        lambda: CountingRecogniser(folder, bad), T.StructType([T.StructField("text", T.StringType())]),
+        handle, _ = tempfile.mkstemp(prefix=f"call-{len(batch)}-", dir=self.folder)
+        os.close(handle)
+        if any(key in self.bad for key in zip(batch["audio_id"], batch["seg_no"])):
+            raise ValueError("cannot read")
+        return super().__call__(batch).iloc[: len(batch)]
+
+
+@pytest.mark.parametrize("n", [1, 4, 64])
+def test_recogniser_calls_are_bounded_and_errors_stay_on_their_rows(spark, n):
+    frames = read_table(spark, data_root("sf0.01"), "frames")
+    slices = sig.segment_slice(sig.segments_from_frames(frames), frames).checkpoint()
+
+    def outcome(wave):
+        try:
+            return LoudSampleCounter().text(wave), None
+        except ValueError as error:
+            return None, str(error)
+
+    expected = {(r.audio_id, r.seg_no): outcome(r.samples) for r in slices.collect()}
+    bad = {min(expected), max(expected)}
+    folder = tempfile.mkdtemp(prefix="calls-")
+    out = host.recognise(
+        slices.coalesce(2), ["audio_id", "seg_no"], ["samples"], f"counting-{n}",
+        lambda: CountingRecogniser(folder, bad), T.StructType([T.StructField("text", T.StringType())]), n,
     )
-    res = {(r["audio_id"], r["seg_no"]): r for r in out.collect()}
-    assert set(res) <= set(keys)
-    for k in bad:
-        assert res[k]["error"].startswith("ValueError") and res[k]["text"] is None
-    plain = LevelRecogniser()
-    for r in slices.collect():
-        k = (r["audio_id"], r["seg_no"])
-        if k in bad:
-            continue
-        if len(r["samples"]) < plain.step:
-            assert k not in res
-        else:
-            assert res[k]["error"] is None and res[k]["text"] == plain.text(np.asarray(r["samples"]))
-    pids = [name.split("-")[0] for name in os.listdir(folder)]
-    assert len(pids) == len(set(pids))
-
-
-def test_batched_inference_batches_are_bounded(spark):
-    out = inference.batched_inference(spark, data_root("sf0.01"), n=4)
-    sizes = [r[1] for r in out.groupBy("batch_id").count().collect()]
-    assert sizes and max(sizes) <= 4
-    assert out.where(F.col("error").isNotNull()).count() == 0
-
-
-def test_vocals_job_rerun_adds_nothing(spark):
-    root = data_root("odd")
-    first = inference.vocals_job(spark, root).count()
-    again = inference.vocals_job(spark, root)
-    assert again.count() == first
-    assert again.count() == again.select("audio_id", "frame_no").distinct().count()
+    found = {(r.audio_id, r.seg_no): (r.text, r.error) for r in out.collect()}
+    assert found == {k: (None, "cannot read") if k in bad else result for k, result in expected.items()}
+    marks = [name.split("-") for name in os.listdir(folder)]
+    loads = [m[1] for m in marks if m[0] == "load"]
+    assert len(loads) == len(set(loads))
+    assert max(int(m[1]) for m in marks if m[0] == "call") <= n
