@@ -13,42 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from parlance.plans.downloads import RETRY_OUTCOME_SQL
 from parlance.plans.transcripts import RESULTS_UPSERT_SQL
 from parlance.session import output_dir, stream_checkpoint
-from parlance.streaming.crawl import ListingIngest
-from parlance.streaming.ledger import FetchLedger
-from parlance.streaming.results import ResultsIngest
+from parlance.streaming import ingest
 
 
-def _table(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def _caught_up(spark: SparkSession, root: str, source: str, name: str, job) -> DataFrame:
+    table = job(output_dir(spark, name, root), stream_checkpoint(spark, name, root))
+    table.run(spark, f"{root.rstrip('/')}/{source}.parquet")
+    return table.current(spark)
 
 
 def listing_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    job = ListingIngest(
-        output_dir(spark, "episodes_stream", root),
-        output_dir(spark, "listing_quarantine_stream", root),
-        stream_checkpoint(spark, "listing_ingest", root),
-    )
-    job.run(spark, _table(root, "listing_pages"))
-    return job.episodes(spark)
+    return _caught_up(spark, root, "listing_pages", "listing_pages_stream", ingest.listing_ingest)
 
 
 def results_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    job = ResultsIngest(
-        output_dir(spark, "results_stream", root),
-        stream_checkpoint(spark, "results_ingest", root),
-    )
-    job.run(spark, _table(root, "asr_outputs"))
-    return job.results(spark)
+    return _caught_up(spark, root, "asr_outputs", "results_stream", ingest.results_ingest)
 
 
 def fetch_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
-    job = FetchLedger(
-        output_dir(spark, "fetch_attempts_stream", root),
-        output_dir(spark, "fetch_outcome_stream", root),
-        stream_checkpoint(spark, "fetch_ledger", root),
-    )
-    job.run(spark, _table(root, "fetch_log"))
-    return job.outcome(spark)
+    return _caught_up(spark, root, "fetch_log", "fetch_attempts_stream", ingest.fetch_ledger)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

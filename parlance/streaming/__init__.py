@@ -1,6 +1,5 @@
 """Incremental forms of the crawl, the download ledger and the results table.
 
-Each job streams the files of an input folder with Structured Streaming and
-keeps a keyed Parquet table current with ``foreachBatch`` upserts; restarts
-resume from the checkpoint and replayed batches change nothing.
+Each job streams the new files of a folder into a table with Structured
+Streaming and its file sink; restarts resume from the checkpoint.
 """

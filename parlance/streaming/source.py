@@ -1,16 +1,14 @@
-"""File-stream sources and the run-until-caught-up driver loop.
+"""File-stream sources.
 
 New input lands as Parquet files in a folder; each run of a job reads the
 files not yet recorded in its checkpoint and stops (``availableNow``), so a
 job can be run on a schedule like a batch job and still never handles a file
-twice. ``max_files`` bounds a micro-batch, which bounds what each upsert
-touches.
+twice. ``max_files`` bounds a micro-batch, which bounds the work
+that a stop repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,25 +42,3 @@ def stream_parquet(
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
-
-
-def run_available(
-    stream: DataFrame,
-    checkpoint: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    name: str | None = None,
-) -> None:
-    """Process everything available now in micro-batches, then stop.
-
-    Progress is recorded in ``checkpoint``; a batch is committed there only
-    after ``handle_batch`` returned, so a stop mid-batch replays that batch.
-    """
-    writer = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()

@@ -3,8 +3,7 @@
 Each table is cut into shuffled files (so later files hold older rows) with
 some rows repeated in a later file. The files are ingested in two runs, the
 first seeing only part of them (a stop and restart); a third run over the
-same files must read nothing new. A batch replayed by hand must not change
-the table.
+same files must read nothing new.
 """
 
 import os
@@ -15,18 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from parlance.operators.crawl import episode_catalogue
 from parlance.operators.downloads import retry_outcome
 from parlance.operators.transcripts import results_upsert
 from parlance.sources.listings import quarantine_listings
 from parlance.sources.tables import read_table
-from parlance.streaming.crawl import ListingIngest
-from parlance.streaming.keyed_table import KeyedTable
-from parlance.streaming.ledger import FetchLedger
-from parlance.streaming.results import ResultsIngest
+from parlance.streaming import ingest
 
-from .compare import assert_same, duck
 from .conftest import data_root
 
 
@@ -75,79 +72,49 @@ def assert_frames_equal(a, b):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_results_stream_equals_batch(spark, dataset):
+@pytest.mark.parametrize("name, job, batch", [
+    ("asr_outputs", ingest.results_ingest, results_upsert),
+    ("fetch_log", ingest.fetch_ledger, retry_outcome),
+    ("listing_pages", ingest.listing_ingest, episode_catalogue),
+])
+def test_stream_equals_batch(spark, dataset, name, job, batch):
     root = data_root(dataset)
-    inbox, later = staged(f"{root}/asr_outputs.parquet", 6, 7)
+    inbox, later = staged(f"{root}/{name}.parquet", 6, 7)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    job = ResultsIngest(f"{out}/results", f"{out}/ckpt", buckets=8)
-    job.run(spark, inbox, max_files=1)
+    table = job(f"{out}/table", f"{out}/ckpt")
+    table.run(spark, inbox, max_files=1)
     release(inbox, later)
-    job.run(spark, inbox, max_files=2)
-    expected = results_upsert(read_table(spark, root, "asr_outputs"))
-    assert_frames_equal(job.results(spark), expected)
-    assert_same(job.results(spark), duck(root), """
-        SELECT model, audio_file, output_id, written_at, raw_text, token_ids FROM asr_outputs
-        QUALIFY row_number() OVER (PARTITION BY model, audio_file ORDER BY written_at, output_id) = 1""")
-    before = job.results(spark).count()
-    job.run(spark, inbox)
-    assert job.results(spark).count() == before
-    # A replayed batch (same rows again) leaves the table unchanged.
-    job.handle_batch(spark.read.parquet(inbox), 99)
-    assert_frames_equal(job.results(spark), expected)
-
-
-def test_stop_while_buckets_are_replaced(spark, monkeypatch):
-    """A batch that stops before its buckets are in use changes nothing, and
-    its replay gives the same table as an undisturbed run."""
+    table.run(spark, inbox, max_files=2)
+    rows = read_table(spark, root, name)
+    assert_frames_equal(table.current(spark), batch(rows))
+    taken = table.rows(spark).count()
+    table.run(spark, inbox)
+    assert table.rows(spark).count() == taken
+    if name == "listing_pages":
+        bad = ingest.unreadable(table.rows(spark))
+        assert_frames_equal(bad, quarantine_listings(rows))
+
+
+def test_a_stop_in_a_micro_batch_loses_and_repeats_nothing(spark):
     root = data_root("sf0.01")
-    outputs = read_table(spark, root, "asr_outputs")
-    half = outputs.where("output_id % 2 = 0")
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    job = ResultsIngest(f"{out}/results", f"{out}/ckpt", buckets=4)
-    job.handle_batch(half, 0)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "_publish", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            job.handle_batch(outputs, 1)
-    assert_frames_equal(job.results(spark), results_upsert(half))
-    job.handle_batch(outputs, 1)
-    assert_frames_equal(job.results(spark), results_upsert(outputs))
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_ledger_stream_equals_batch(spark, dataset):
-    root = data_root(dataset)
-    inbox, later = staged(f"{root}/fetch_log.parquet", 5, 11)
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    job = FetchLedger(f"{out}/attempts", f"{out}/outcome", f"{out}/ckpt", buckets=8)
-    job.run(spark, inbox, max_files=1)
+    inbox, later = staged(f"{root}/asr_outputs.parquet", 6, 5)
     release(inbox, later)
-    job.run(spark, inbox, max_files=1)
-    expected = retry_outcome(read_table(spark, root, "fetch_log"))
-    assert_frames_equal(job.outcome(spark), expected)
-    job.handle_batch(spark.read.parquet(inbox), 99)
-    assert_frames_equal(job.outcome(spark), expected)
-    job.run(spark, inbox)
-    assert_frames_equal(job.outcome(spark), expected)
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_listing_stream_equals_batch(spark, dataset):
-    root = data_root(dataset)
-    inbox, later = staged(f"{root}/listing_pages.parquet", 4, 3)
     out = tempfile.mkdtemp(prefix="stream-out-")
-    job = ListingIngest(f"{out}/episodes", f"{out}/quarantine", f"{out}/ckpt", buckets=8)
-    job.run(spark, inbox, max_files=1)
-    release(inbox, later)
-    job.run(spark, inbox, max_files=1)
-    pages = read_table(spark, root, "listing_pages")
-    expected = episode_catalogue(pages)
-    assert_frames_equal(job.episodes(spark), expected)
-    bad = job.quarantined(spark).select("page_id")
-    assert_frames_equal(bad, quarantine_listings(pages).select("page_id"))
-    job.handle_batch(spark.read.parquet(inbox), 99)
-    assert_frames_equal(job.episodes(spark), expected)
+    table = ingest.results_ingest(f"{out}/table", f"{out}/ckpt")
+    taken = spark.read.parquet(inbox).count()
+    last = spark.read.parquet(later[-1]).first()["output_id"]
+    whole, table.prepare = table.prepare, lambda rows: whole(rows).where(F.when(F.col("output_id") == last, F.raise_error(F.lit("stopped")).isNull()).otherwise(True))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        table.run(spark, inbox, max_files=1)
+    assert 0 < table.rows(spark).count() < taken
+    table.prepare = whole
+    table.run(spark, inbox, max_files=1)
+    assert table.rows(spark).count() == taken
+    assert_frames_equal(table.current(spark), results_upsert(read_table(spark, root, "asr_outputs")))
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark, tmp_path):
+    read_table(spark, data_root("sf0.01"), "fetch_log").limit(0).write.parquet(str(tmp_path / "in"))
+    table = ingest.fetch_ledger(str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    table.run(spark, str(tmp_path / "in"))
+    assert table.current(spark).count() == 0
