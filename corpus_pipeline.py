@@ -16,6 +16,9 @@ from parlance.llm import decontamination, jaccard_join, language_id, line_dedup,
 from parlance.session import checkpoint_dir
 from parlance.sources.tables import read_table
 
+#: Characters of neighbouring lines from which a repeated passage counts as boilerplate.
+PASSAGE = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a
@@ -26,10 +29,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with their own lines: a line that ten or more of them share
-    stays in the first one only, so that no text is lost with its copies.
+    """Documents with their own lines: passages of ``PASSAGE`` characters or
+    more whose lines ten or more of them share stay in the first one only, so
+    that no text is lost with its copies. Shorter common lines stay everywhere.
     Documents that this leaves without a word go."""
-    kept = line_dedup.apply_bitmaps(docs, line_dedup.shared_line_bitmaps(docs, keep_first=True, keep_repeats=True))
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.shared_line_bitmaps(docs, keep_first=True, keep_repeats=True, min_run=PASSAGE))
     kept = kept.where((F.col("n_dropped") == 0) | (line_dedup.line_key(F.col("text")) != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
