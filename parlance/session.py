@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from there.
 
     Cuts the lineage, so later actions and a lost executor read the written
-    rows instead of recomputing them (reliable checkpoint, never local).
+    rows instead of recomputing them. The rows are compressed Parquet: they
+    take less disk than a checkpoint, later steps read only the columns they
+    need, and the size is known when joins are planned. The files stay until
+    the folder's owner clears it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
