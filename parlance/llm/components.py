@@ -36,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         edges = materialize(small.where("u <> v").distinct())
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    return roots.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+    return materialize(roots.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()))

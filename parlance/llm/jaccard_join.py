@@ -60,7 +60,7 @@ def near_duplicate_groups(
     )
     nodes = keyed.where("n > 0").groupBy("node").agg(F.count("*").cast("int").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     postings = nodes.select("node", "copies", "n", F.posexplode("prefix").alias("at", "token"))
-    leaders = postings.groupBy("token").agg(F.max(F.struct("copies", "n", "at", "node")).alias("lead"), F.count("*").alias("held")).where("held > 1")
+    leaders = materialize(postings.groupBy("token").agg(F.max(F.struct("copies", "n", "at", "node")).alias("lead"), F.count("*").alias("held")).where("held > 1"))
     shared = materialize(postings.join(leaders, "token").select("token", "node", "n", "at", *[F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "n", "at")]))
     facts = keyed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in (*SKETCH, "wide")]
@@ -74,7 +74,7 @@ def near_duplicate_groups(
     roots = _linked(rows, rest, facts, words, percent, roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
 
     grouped = keyed.join(roots, "node", "left").select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
-    least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
+    least = materialize(grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least")))
     return grouped.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "row_key"
     )
@@ -86,9 +86,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = near_duplicate_groups(docs, id_col, text_col, **settings)
     alone = F.when(F.col("n_shingles") > 0, F.lit(0)).otherwise(F.col("row_key"))
     kept = groups.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("kept"))
-    kept = kept.select(F.col("kept.row_key").alias("__row_key"))
-    keyed = docs.withColumn("__row_key", F.xxhash64(F.col(id_col), F.col(text_col).cast("string")))
-    return keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"]).select(*[keyed[f"`{c}`"] for c in docs.columns])
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(id_col, F.col(text_col).cast("string")).alias("row_key"))
+    once = packed.join(materialize(kept.select("kept.row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def _may_reach(percent: int, n: str, m: str, at: str, at_m: str):

@@ -26,3 +26,14 @@ def test_a_text_with_many_copies_comes_out_once(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 10000").collect()
     model = sentencepiece_codec.SentencePieceModel.load(queries.tokenizer_model())
     assert [(r.doc_id, model.decode(r.token_ids)) for r in out] == [(10_000, song)]
+
+
+def test_common_lines_of_code_stay_and_shared_passages_go(spark):
+    # Small programs and a notice, made up for this test.
+    notice = "Copies of this file may be shared by all who keep this notice.\nNo promise is made that it does what you need."
+    code = [f"def f{k}(x):\n    if x > 5:\n        return x\n    else:\n        return 5" for k in range(12)]
+    rows = [(k, c, "en", "made", len(c)) for k, c in enumerate(code)] + [(20 + k, f"{notice}\nown words {k}", "en", "made", 1) for k in range(12)]
+    schema = "doc_id long, text string, lang string, row_key string, size long"  # columns named like the stage's own
+    kept = {r.doc_id: r.text for r in corpus_pipeline.own_lines(spark, spark.createDataFrame(rows, schema), "").collect()}
+    assert [kept[k] for k in range(12)] == code
+    assert kept[20] == f"{notice}\nown words 0" and all(kept[20 + k] == f"own words {k}" for k in range(1, 12))
