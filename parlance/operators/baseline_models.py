@@ -60,3 +60,20 @@ class LoudSampleCounter:
 
     def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
         return batch.drop(columns=["samples"]).assign(text=[self.text(s) for s in batch["samples"]])
+
+
+class SmoothedLevel:
+    """Speech score of each frame: its RMS level smoothed over earlier frames,
+    so that the score rises and falls with a delay. One object scores one
+    stretch of audio from its start."""
+
+    def __init__(self, keep: float = 0.75) -> None:
+        self.keep = keep
+
+    def __call__(self, frames: list[np.ndarray]) -> list[float]:
+        scores, last = [], 0.0
+        for frame in frames:
+            x = np.asarray(frame, dtype=np.float64)
+            last = self.keep * last + (1 - self.keep) * float(np.sqrt(np.mean(x * x)))
+            scores.append(last)
+        return scores

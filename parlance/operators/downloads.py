@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions.paths import base_name, extension
+from parlance.session import materialize
 
 TOO_SMALL_BYTES = 1000
 MIN_VALID_SECONDS = 10
@@ -57,14 +58,16 @@ def retry_sweep(fetch_log: DataFrame) -> DataFrame:
     attempt_no = 1 (and at the episode's first attempt). Pass 1 is therefore
     every attempt before ``s2``, the first attempt_no = 1 after the episode's
     first attempt. Both boundaries come from per-episode aggregates joined
-    back, so no window has to hold all attempts of one episode.
+    back, so no window has to hold all attempts of one episode. Their size is
+    known when the joins are planned: they are sent to all tasks while small,
+    and an episode with very many attempts is split over tasks otherwise.
     """
     att = unique_attempts(fetch_log).select(
         "episode_id", "attempt_id", "attempt_no", F.col("error").isNull().alias("ok")
     )
-    first = att.groupBy("episode_id").agg(F.min("attempt_id").alias("first_id"))
+    first = materialize(att.groupBy("episode_id").agg(F.min("attempt_id").alias("first_id")))
     later_start = (F.col("attempt_no") == 1) & (F.col("attempt_id") > F.col("first_id"))
-    bounds = (
+    bounds = materialize(
         att.join(first, "episode_id")
         .groupBy("episode_id")
         .agg(

@@ -5,7 +5,7 @@ arguments). The factory runs at most once per Python worker process: the
 loaded model is kept in this module, which Spark's reused Python workers keep
 alive across tasks, so weights are not reloaded per task or per batch.
 
-Three shapes, all Arrow-batched (no row-at-a-time Python UDF):
+Four shapes, all Arrow-batched (no row-at-a-time Python UDF):
 
 * ``map_waveforms``: one waveform in, one waveform out, same key
   (``mapInPandas``).
@@ -14,6 +14,8 @@ Three shapes, all Arrow-batched (no row-at-a-time Python UDF):
   ``(audio_id, block)``). A block is a bounded group whatever the recording's
   length, so a recording holding a large share of all frames spreads over
   many tasks.
+* ``score_frames``: a speech score for each frame, from a scorer that remembers
+  earlier audio (``applyInPandas`` over blocks that start with audio to warm up).
 * ``recognise``: up to ``n`` rows in one model call, at most as many rows out,
   keyed (``mapInPandas``). Calls are cut from the rows of a partition as they
   stream by, so audio is neither sorted nor shuffled for them.
@@ -185,6 +187,40 @@ def separate_blocks(
     return blocks.groupBy("audio_id", "block").applyInPandas(run, schema)
 
 
+# --- speech scores that depend on earlier audio ----------------------------------
+
+
+def score_frames(
+    mono: DataFrame,
+    model_name: str,
+    factory: Callable[[], Callable[[list[np.ndarray]], list[float]]],
+    block_frames: int = 1500,
+    warm_up_frames: int = 250,
+) -> DataFrame:
+    """Speech score of every mono frame: ``audio_id``, ``frame_no``, ``n``
+    (samples) and ``score``.
+
+    The scorer gets frames in time order and returns a score for each. It may
+    remember what it heard before: every block of ``block_frames`` frames starts
+    with the ``warm_up_frames`` before it, whose scores are dropped. With a
+    warm-up as long as the scorer's memory, results do not depend on how a
+    recording is divided, and a recording of any length spreads over tasks.
+    """
+    key = model_key(model_name, factory)
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("frame_no")
+        scores = loaded(key, factory)(list(block["samples"]))
+        own = (block["frame_no"] // block_frames == block["block"]).to_numpy()
+        return pd.DataFrame({
+            "audio_id": block["audio_id"], "frame_no": block["frame_no"], "n": [len(s) for s in block["samples"]], "score": scores,
+        })[own]
+
+    first, last = F.floor(F.col("frame_no") / block_frames), F.floor((F.col("frame_no") + warm_up_frames) / block_frames)
+    blocks = mono.select("audio_id", "frame_no", "samples", F.explode(F.sequence(first, last)).alias("block"))
+    return blocks.groupBy("audio_id", "block").applyInPandas(run, "audio_id long, frame_no long, n int, score double")
+
+
 # --- recognition, several rows a call ------------------------------------------
 
 

@@ -324,19 +324,10 @@ def lm_shallow_fusion(
     Gated steps add ``alpha * lm * ln(10) + 0.5`` to every candidate, with
     ``lm = 0`` outside the top ``k``; other steps keep the model score.
     """
-    pairs = F.arrays_zip(F.col("cand_tokens").alias("token"), F.col("cand_scores").alias("score"))
     p = F.array_position("prefix_ids", start)
     gated = (p > 0) & (F.size("prefix_ids") > p)
-    cands = steps.select("step_id", gated.alias("gated"), F.explode(pairs).alias("p")).select(
-        "step_id", "gated", F.col("p.token").alias("token"), F.col("p.score").cast("double").alias("score")
-    )
-    best = cands.groupBy("step_id", "token").agg(
-        F.max(F.when(~F.isnan("score"), F.col("score"))).alias("_s"),
-        F.first("gated").alias("gated"),
-    )
-    best = best.select(
-        "step_id", "token", "gated", F.coalesce("_s", F.lit(float("nan"))).alias("score")
-    )
+    best = steps.select("step_id", gated.alias("gated"), F.explode(distinct_candidates(F.col("cand_tokens"), F.col("cand_scores"))).alias("c"))
+    best = best.select("step_id", "c.token", "gated", (-F.col("c.less")).alias("score"))
     lm = ngram_backoff_score(steps, model, k, start)
     rows = best.join(lm, ["step_id", "token"], "left")
     lm_val = F.when(F.col("gated"), F.coalesce("lm", F.lit(0.0))).otherwise(F.lit(0.0))
@@ -348,6 +339,18 @@ def lm_shallow_fusion(
     )
 
 
+def distinct_candidates(tokens: Column, scores: Column) -> Column:
+    """The candidates of one row, each token once with its best score, as
+    structs of ``token`` and ``less`` (minus the score). A score that is not a
+    number counts only if its token has no other."""
+    pairs = F.arrays_zip(tokens.alias("token"), scores.alias("score"))
+    score = lambda c: c["score"].cast("double")
+    ranked = F.sort_array(F.transform(pairs, lambda c: F.struct(c["token"].alias("token"), F.isnan(score(c)).alias("lost"), (-score(c)).alias("less"))))
+    # The ranked array is bound to a name, or each element would sort it again.
+    firsts = F.transform(F.array(ranked), lambda r: F.filter(r, lambda c, i: (i == 0) | (c["token"] != F.get(r, i - 1)["token"])))
+    return F.get(firsts, F.lit(0))
+
+
 def fused_best_token(fusion: DataFrame) -> DataFrame:
     """Per step, the token chosen after fusion next to the one chosen before."""
     rows = fusion.where(~F.isnan("score") & ~F.isnan("new_score"))

@@ -353,6 +353,23 @@ def segments_from_frames(frames: DataFrame) -> DataFrame:
     return speech_segments(frame_energy(mono_mixdown(frames)))
 
 
+def pad_segments(segments: DataFrame, lengths: DataFrame, pad: int = MIN_GAP_SAMPLES) -> DataFrame:
+    """Segments grown by ``pad`` samples at both ends.
+
+    They stay inside the recording (``lengths``: ``audio_id``, ``n_samples``)
+    and never grow beyond the middle of the gap to a neighbour, so they stay
+    apart. Neighbours are found by their number, not by a sort.
+    """
+    other = lambda step, column, name: segments.select("audio_id", (F.col("seg_no") + step).alias("seg_no"), F.col(column).alias(name))
+    near = segments.join(other(1, "end", "before"), ["audio_id", "seg_no"], "left").join(other(-1, "start", "after"), ["audio_id", "seg_no"], "left")
+    middle = lambda a, b: F.floor((F.col(a) + F.col(b)) / 2)
+    return near.join(lengths, "audio_id").select(
+        "audio_id", "seg_no",
+        F.greatest(F.col("start") - pad, F.coalesce(middle("before", "start"), F.lit(0))).cast("long").alias("start"),
+        F.least(F.col("end") + pad, F.coalesce(middle("end", "after"), F.col("n_samples"))).cast("long").alias("end"),
+    )
+
+
 # --- chunks -------------------------------------------------------------------
 
 
@@ -373,6 +390,24 @@ def segment_slice(segments: DataFrame, frames: DataFrame, channel: int = 0) -> D
     return slice_mono(segments, channel_select(frames, channel))
 
 
+def segment_frames(segments: DataFrame, frames: DataFrame) -> DataFrame:
+    """Every segment with the frames it covers, found by their numbers."""
+    numbers = F.sequence(F.floor(F.col("start") / FRAME), F.floor((F.col("end") - 1) / FRAME))
+    cover = segments.select("audio_id", "seg_no", "start", "end", F.explode(numbers).alias("frame_no"))
+    return cover.join(frames, ["audio_id", "frame_no"])
+
+
+def incomplete_recordings(segments: DataFrame, frames: DataFrame, channel: int = 0) -> DataFrame:
+    """Ids of recordings that lack some of their segments' samples. Only the
+    lengths of frames are compared."""
+    lengths = frames.where(F.col("channel") == channel).select("audio_id", "frame_no", F.size("samples").alias("len")).dropDuplicates(["audio_id", "frame_no"])
+    at = F.col("frame_no") * FRAME
+    held = F.least(F.col("end"), at + F.col("len")) - F.greatest(F.col("start"), at)
+    found = segment_frames(segments, lengths).groupBy("audio_id", "seg_no").agg(F.sum(F.greatest(held, F.lit(0))).alias("held"))
+    short = segments.join(found, ["audio_id", "seg_no"], "left").where(F.coalesce("held", F.lit(0)) < F.col("end") - F.col("start"))
+    return short.select("audio_id").distinct()
+
+
 def slice_mono(segments: DataFrame, mono: DataFrame) -> DataFrame:
     """Samples ``[start, end)`` of mono frames for every segment.
 
@@ -380,16 +415,7 @@ def slice_mono(segments: DataFrame, mono: DataFrame) -> DataFrame:
     to the frames - never a range join - then trimmed and reassembled in
     frame order.
     """
-    cover = segments.select(
-        "audio_id",
-        "seg_no",
-        "start",
-        "end",
-        F.explode(
-            F.sequence(F.floor(F.col("start") / FRAME), F.floor((F.col("end") - 1) / FRAME))
-        ).alias("frame_no"),
-    )
-    joined = cover.join(mono, ["audio_id", "frame_no"])
+    joined = segment_frames(segments, mono)
     off = F.col("frame_no") * FRAME
     lo = F.greatest(F.col("start") - off, F.lit(0))
     hi = F.least(F.col("end") - off, F.size("samples"))
@@ -457,7 +483,7 @@ def pad_to_batch(slices: DataFrame, n: int = 8) -> DataFrame:
     """
     from parlance.operators.batches import fixed_size_batches
 
-    keys = slices.select("audio_id", "seg_no", F.size("samples").alias("len"))
+    keys = slices.select("audio_id", "seg_no", F.col("n").alias("len"))
     batched = fixed_size_batches(keys, ["audio_id", "seg_no"], n)
     widest = batched.groupBy("batch_id").agg(F.max("len").cast("bigint").alias("padded_len"))
     plan = batched.join(widest, "batch_id").select("audio_id", "seg_no", "batch_id", "padded_len")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.operators import signal as ops
-from parlance.session import output_dir
+from parlance.operators.baseline_models import SmoothedLevel
+from parlance.operators.inference import score_frames
+from parlance.session import materialize, output_dir
 from parlance.sources.tables import read_table
 
 
@@ -70,16 +74,13 @@ def chunk_duration_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunks(spark: SparkSession, root: str) -> DataFrame:
-    """Named chunks with their samples; recordings whose slices come out
-    shorter than their segments (missing frames) are left out."""
+    """Named chunks with their samples; recordings that lack frames of their
+    speech are left out before anything is cut."""
     frames = _frames(spark, root)
-    segs = ops.segments_from_frames(frames)
-    slices = ops.segment_slice(segs, frames)
-    names = ops.chunk_names(segs, _recordings(spark, root))
-    rows = slices.join(names, ["audio_id", "seg_no"])
-    broken = rows.where(F.size("samples") != F.col("n")).select("audio_id").distinct()
-    good = ops.join_recordings(rows, broken, "left_anti", part="seg_no")
-    return good.select("audio_id", "seg_no", "folder", "name", "start", "end", "samples")
+    segs = materialize(ops.segments_from_frames(frames))
+    whole = materialize(segs.join(ops.incomplete_recordings(segs, frames), "audio_id", "left_anti"))
+    rows = ops.segment_slice(whole, frames).join(ops.chunk_names(whole, _recordings(spark, root)), ["audio_id", "seg_no"])
+    return rows.select("audio_id", "seg_no", "folder", "name", "start", "end", "samples")
 
 
 def chunk_build_job(spark: SparkSession, root: str) -> DataFrame:
@@ -97,6 +98,26 @@ def chunk_build_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def voice_activity_job(
+    spark: SparkSession, root: str, scorer: Callable = SmoothedLevel, model_name: str = "speech-scorer",
+    threshold: float = ops.ENERGY_THRESHOLD, pad: int = ops.MIN_GAP_SAMPLES, block_frames: int = 1500,
+) -> DataFrame:
+    """Cut speech chunks where a user scorer hears speech, with some audio
+    around them, and write them; a rerun replaces the table.
+
+    Works on the mono recordings at 16 kHz. Frames that score ``threshold`` or
+    more become segments, which then grow by ``pad`` samples at both ends.
+    """
+    mono = mono_16k_job(spark, root)
+    scored = materialize(score_frames(mono, model_name, scorer, block_frames))
+    lengths = scored.groupBy("audio_id").agg(F.sum("n").alias("n_samples"))
+    segments = ops.speech_segments(scored.withColumn("active", F.col("score") >= threshold))
+    cut = ops.slice_mono(materialize(ops.pad_segments(materialize(segments), lengths)), mono)
+    table = output_dir(spark, "speech_chunks", root)
+    cut.select("audio_id", "seg_no", "start", "end", "samples").write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def pad_to_batch(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     return ops.pad_to_batch(segment_slice(spark, root), n)
 

@@ -13,12 +13,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parlance.operators.crawl import latest_episodes
 from parlance.operators.downloads import retry_outcome
 from parlance.operators.transcripts import results_upsert
-from parlance.sources.listings import EPISODE_COLUMNS, parse_listing
+from parlance.sources.listings import EPISODE_COLUMNS, episodes_of, parse_pages, unreadable_pages
 from parlance.streaming.source import stream_parquet
 
 
@@ -71,13 +70,13 @@ def listing_ingest(path: str, checkpoint: str) -> Ingest:
     episode = ", ".join(f"{name}: string" for name in EPISODE_COLUMNS)
     columns = f"page_id long, programme_id long, year int, http_status int, fetched_at timestamp_ntz, doc array<struct<{episode}>>"
     names = ("page_id", "programme_id", "year", "http_status", "fetched_at")
-    return Ingest(path, checkpoint, columns, lambda pages: pages.select(*names, parse_listing(F.col("body")).alias("doc")), _latest)
+    return Ingest(path, checkpoint, columns, lambda pages: parse_pages(pages.select(*names, "body")), _latest)
 
 
 def _latest(pages: DataFrame) -> DataFrame:
-    return latest_episodes(pages.select("page_id", "fetched_at", F.posexplode("doc").alias("position", "e")).select("page_id", "fetched_at", "position", "e.*"))
+    return latest_episodes(episodes_of(pages, ("page_id", "fetched_at")))
 
 
 def unreadable(pages: DataFrame) -> DataFrame:
     """Pages taken in that hold no listing, to be fetched again."""
-    return pages.where("doc is null").drop("doc").dropDuplicates(["page_id"])
+    return unreadable_pages(pages).dropDuplicates(["page_id"])

@@ -9,8 +9,9 @@ import pytest
 
 from parlance.operators.baseline_models import LoudSampleCounter, MovingAverageSeparator, PeakNormaliser
 from parlance.operators.stage_table import StageTable
-from parlance.plans import crawl, inference, recognition, speech_corpus
+from parlance.plans import crawl, inference, recognition, signal, speech_corpus
 from parlance.session import output_dir
+from parlance.sources.files import scan_files
 from parlance.sources.tables import read_table
 from tests import audio
 from tests.compare import duck
@@ -182,3 +183,49 @@ def test_dataset_reads_places_from_file_names(spark):
         (files[0][0], "9", "b", "d", 10, 20, 1.0, "en", "", None, "t"), (files[1][0], "9", "b", "d", None, None, 1.0, *none),
         (files[2][0], None, None, None, 0, None, None, *none),
     ], key=str)
+
+
+@pytest.mark.parametrize("block", [7, 1500])
+def test_padded_speech_equals_a_plain_loop_for_any_block(spark, root, block):
+    expected = []
+    for i, _, rate, channels in WAVES:
+        mono = audio.mono_16k(rate, channels)
+        score, loud = 0.0, np.zeros_like(mono)
+        for at in range(0, len(mono), 400):
+            frame = mono[at : at + 400]
+            score = 0.75 * score + 0.25 * np.sqrt(np.mean(frame * frame))
+            loud[at : at + 400] = score
+        found = audio.segments(loud)
+        for k, (start, end) in enumerate(found):
+            low = (found[k - 1][1] + start) // 2 if k else 0
+            high = (end + found[k + 1][0]) // 2 if k + 1 < len(found) else len(mono)
+            start, end = max(start - 1600, low), min(end + 1600, high)
+            expected.append((i, k, start, end, mono[start:end]))
+    rows = sorted(signal.voice_activity_job(spark, root, block_frames=block).collect())
+    assert [tuple(r)[:4] for r in rows] == [e[:4] for e in expected]
+    assert all(np.allclose(r.samples, e[4], atol=1e-12) for r, e in zip(rows, expected))
+
+
+def test_chunks_of_recordings_with_missing_frames_are_left_out(spark, tmp_path):
+    root = audio.write_recordings(spark, tmp_path / "whole", WAVES[:2])
+    frames = read_table(spark, root, "frames").where("audio_id <> 1 or frame_no <> 70")
+    cut = str(tmp_path / "cut")
+    frames.write.parquet(f"{cut}/frames.parquet")
+    read_table(spark, root, "recordings").write.parquet(f"{cut}/recordings.parquet")
+    assert {r.audio_id for r in signal.chunks(spark, cut).collect()} == {2}
+    segments = signal.ops.segments_from_frames(read_table(spark, root, "frames"))
+    assert [r.audio_id for r in signal.ops.incomplete_recordings(segments, frames).collect()] == [1]
+
+
+def test_scan_lists_stored_files_without_reading_them(spark, root, tmp_path):
+    odd = "a b%/é 日.parquet"
+    os.makedirs(tmp_path / "a b%")
+    (tmp_path / odd).write_bytes(b"12345")
+    (tmp_path / "top.parquet").write_bytes(b"1")
+    (tmp_path / "empty.parquet").write_bytes(b"")
+    found = scan_files(spark, str(tmp_path), suffix=".parquet")
+    assert {(r.path, r.length) for r in found.collect()} >= {(odd, 5), ("top.parquet", 1)}
+    assert all(os.path.getsize(tmp_path / r.path) == r.length for r in found.collect())
+    assert "ReadSchema: struct<path:string,modificationTime:timestamp,length:bigint>" in found._jdf.queryExecution().toString()
+    assert {r.path for r in scan_files(spark, str(tmp_path), "a b%", recursive=False).collect()} == {odd}
+    assert {r.path for r in scan_files(spark, str(tmp_path), suffix=".parquet", recursive=False).collect()} == {"top.parquet"}
