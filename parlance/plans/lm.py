@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parlance.operators import lm as ops
-from parlance.session import materialize
-from parlance.sources.arpa import load_arpa
+from parlance.operators.lm_build import build_lm, sentences
+from parlance.operators.transcripts import TOKEN_MODELS
+from parlance.plans.transcripts import merged_results
+from parlance.session import materialize, output_dir
+from parlance.sources.arpa import load_arpa, load_arpa_text, write_arpa_text
 from parlance.sources.tables import read_table
 
 
@@ -18,6 +22,15 @@ def arpa_load(spark: SparkSession, root: str) -> DataFrame:
     return load_arpa(read_table(spark, root, "arpa_lines"))
 
 
+def lm_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the decoder's trigram model from the saved token transcripts, write
+    it as ARPA text and load it by its path."""
+    saved = merged_results(spark, root).where(F.col("model").isin(*TOKEN_MODELS))
+    path = output_dir(spark, "transcripts_arpa", root)
+    write_arpa_text(materialize(build_lm(materialize(sentences(saved, read_table(spark, root, "token_vocab"))))), path)
+    return load_arpa_text(spark, path)
+
+
 def _model(spark: SparkSession, root: str) -> DataFrame:
     """The model keyed by word ids, parsed once and written to the checkpoint
     folder: the scoring joins and size checks read it several times."""
