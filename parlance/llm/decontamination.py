@@ -15,6 +15,8 @@ from parlance.llm import text_arrays as T
 K1, B = 1.2, 0.75
 #: Items whose bounds are held together, and words of a shingle in the check.
 BLOCK, SHINGLE = 8, 5
+#: Share of the answer's words that a passage has to hold.
+ANSWER_WORDS = 0.5
 
 
 class ItemIndex:
@@ -96,7 +98,9 @@ class ItemIndex:
                     runs = T.shingle_hashes(passage, SHINGLE)
                     question, answer = (self._overlap(part, passage, runs) for part in self.shingles[item])
                     sizes = [len(part) for part in self.shingles[item]]
-                    if question * sizes[0] + answer * sizes[1] >= min_overlap * sum(sizes):
+                    words_of_answer = self.words[item][len(self.words[item]) - self.answers[item] :]
+                    answered = not len(words_of_answer) or np.isin(words_of_answer, passage).mean() >= ANSWER_WORDS
+                    if answered and question * sizes[0] + answer * sizes[1] >= min_overlap * sum(sizes):
                         found = min(1.0, float(scores[item - block * BLOCK])), question, answer
                         best[row, item] = max(best.get((row, item), found), found)
             for (row, item), found in sorted(best.items()):
@@ -159,8 +163,9 @@ def find_test_items(docs: DataFrame, index: ItemIndex, id_col: str = "doc_id", t
     five-word shingles found; the last line, or else sentence, is the answer).
 
     Every passage of every text is a query. A pair is kept if at least
-    ``min_overlap`` of the item's shingles, question and answer together,
-    stand in the passage. Null and empty texts find nothing.
+    ``min_overlap`` of the item's shingles, question and answer together, stand
+    in the passage, and half of the answer's words: a question alone is no
+    leak. Null and empty texts find nothing.
     """
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
