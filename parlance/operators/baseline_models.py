@@ -9,6 +9,7 @@ tests known answers: a real deployment passes its own factories instead.
 * ``LoudSampleCounter`` (recognition): the number of loud samples as text, a
   deterministic stand-in for a transcript, with the checks that a recogniser
   makes of its input.
+* ``LoudSeconds`` (recognition of windows): the loud samples of each second.
 """
 
 from __future__ import annotations
@@ -62,6 +63,26 @@ class LoudSampleCounter:
         return batch.drop(columns=["samples"]).assign(text=[self.text(s) for s in batch["samples"]])
 
 
+class LoudSeconds:
+    """Loud samples of each started second of a window. With ``tokens`` they
+    become token ids: the decoder's start ids are added, modulo ``tokens``."""
+
+    def __init__(self, level: float = 0.1, tokens: int | None = None, start_ids: tuple[int, ...] = (), rate: int = 16_000) -> None:
+        self.level, self.tokens, self.start, self.rate = level, tokens, sum(start_ids), rate
+
+    def heard(self, x: np.ndarray) -> list[int]:
+        if not np.isfinite(x).all():
+            raise ValueError("bad audio")
+        loud = np.add.reduceat((np.abs(x) >= self.level).astype(np.int64), np.arange(0, len(x), self.rate)) if len(x) else x
+        return [int(n) if self.tokens is None else (int(n) + self.start) % self.tokens for n in loud]
+
+    def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
+        waves = [np.asarray(s, dtype=np.float64) for s in batch["samples"]]
+        return batch.drop(columns=["samples"]).assign(
+            heard=[self.heard(x) for x in waves], n=[len(x) for x in waves], clipped=[np.count_nonzero(np.abs(x) > 1) for x in waves]
+        )
+
+
 class SmoothedLevel:
     """Speech score of each frame: its RMS level smoothed over earlier frames,
     so that the score rises and falls with a delay. One object scores one

@@ -9,7 +9,7 @@ because a finished file is skipped and never rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -192,8 +192,46 @@ def decoder_prompt_ids(asr_outputs: DataFrame, prompts: DataFrame) -> DataFrame:
     prompt's ``text_ids``, and ``blank_id``, null for a model without prompt.
     """
     rows = unique_outputs(asr_outputs.where(F.col("token_ids").isNotNull()))
+    return rows.join(prompts, "model").select("output_id", "model", "audio_file", decoder_start().alias("decoder_input_ids"))
+
+
+def decoder_start() -> Column:
+    """The ids that a decoder starts from, of a row of the prompts table."""
     start = F.array(F.lit(START_OF_TRANSCRIPT), F.col("language_id"), F.lit(TRANSCRIBE), F.lit(NO_TIMESTAMPS))
-    blank = F.array_compact(F.array("blank_id"))
-    return rows.join(prompts, "model").select(
-        "output_id", "model", "audio_file", F.concat(start, "text_ids", blank).alias("decoder_input_ids")
-    )
+    return F.concat(start, "text_ids", F.array_compact(F.array("blank_id")))
+
+
+#: Recognisers in order of preference, with their columns of ``transcripts_wide``.
+WIDE_TEXTS = {"asr-large": "large_text", "asr-yue": "yue_text", TAGGED_MODEL: "tagged_text"}
+
+
+def transcript_consensus(wide: DataFrame) -> DataFrame:
+    """Per audio file, the transcript that differs least from the others.
+
+    The difference of two texts is their edit distance in characters divided by
+    the length of the longer, with white space left out and A-Z in lower case.
+    ``difference`` is the mean over the other texts, null if there are none;
+    files without any text are left out. Ties go to the preferred recogniser.
+    """
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    plain = {c: F.translate(F.regexp_replace(c, r"\p{IsWhite_Space}+", ""), capitals, small).alias(c) for c in WIDE_TEXTS.values()}
+    step = wide.select("audio_file", F.struct(*[F.col(c) for c in plain]).alias("own"), *plain.values())
+
+    def apart(a: str, b: str) -> Column:
+        longer = F.greatest(F.char_length(a), F.char_length(b))
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        return F.when(both, F.when(longer == 0, 0.0).otherwise(F.levenshtein(a, b) / longer))
+
+    names = list(plain)
+    pairs = {frozenset((a, b)): f"{a}-{b}" for k, a in enumerate(names) for b in names[k + 1 :]}
+    step = step.select("audio_file", "own", *[apart(*name.split("-")).alias(name) for name in pairs.values()])
+    ranked = []
+    for rank, (model, text) in enumerate(WIDE_TEXTS.items()):
+        others = F.array_compact(F.array(*[F.col(f"`{pairs[frozenset((text, o))]}`") for o in names if o != text]))
+        total = F.aggregate(others, F.lit(0.0), lambda s, d: s + d)
+        mean = F.when(F.size(others) > 0, total / F.size(others))
+        choice = F.struct(mean.alias("difference"), F.lit(rank).alias("rank"), F.lit(model).alias("model"), F.col(f"own.{text}").alias("text"))
+        ranked.append(F.when(F.col(f"own.{text}").isNotNull(), choice))
+    texts = F.array_compact(F.array(*ranked))
+    best = step.select("audio_file", F.size(texts).alias("n_models"), F.array_min(texts).alias("best")).where("n_models > 0")
+    return best.select("audio_file", "best.model", "best.text", "best.difference", "n_models")

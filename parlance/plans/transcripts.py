@@ -73,6 +73,13 @@ def transcripts_wide(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def transcript_consensus(spark: SparkSession, root: str) -> DataFrame:
+    """Write the transcript of each audio file that agrees best with the others."""
+    table = output_dir(spark, "transcript_consensus", root)
+    ops.transcript_consensus(transcripts_wide(spark, root)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def decoder_prompt_ids(spark: SparkSession, root: str) -> DataFrame:
     """Decoder input ids of every token-based result, by its model's prompt."""
     return ops.decoder_prompt_ids(_outputs(spark, root), read_table(spark, root, "decoder_prompts"))
