@@ -273,34 +273,37 @@ def ngram_backoff_score(
     return rows.join(scored, ["ctx", "w"]).select("step_id", "token", "lm")
 
 
+def context_positions(contexts: DataFrame, order: int) -> DataFrame:
+    """``(id, ctx, w)`` of every word of a context: the word and the last
+    ``order - 1`` words before it. Rows have a fixed width, so their size grows
+    with the length of a context and not with its square."""
+    words, keep = F.concat(F.array(F.lit(BOS_ID)), "context"), order - 1
+
+    def before(i: Column) -> Column:
+        return F.slice(words, F.greatest(i - keep + 1, F.lit(1)), F.least(i, F.lit(keep)))
+
+    places = F.when(F.size("context") > 0, F.sequence(F.lit(1), F.size("context")))
+    rows = F.transform(places, lambda i: F.struct(before(i).cast("array<int>").alias("ctx"), F.get(words, i).alias("w")))
+    return contexts.select("id", F.explode(rows).alias("x")).select("id", "x.ctx", "x.w")
+
+
 def _context_scores(contexts: DataFrame, model: DataFrame, order: int) -> DataFrame:
-    """``prefix_lm`` of each distinct mapped context (``context``, ``mapped``)."""
-    pos = contexts.select(
-        "context", "mapped", F.posexplode("mapped").alias("i", "w")
-    )
-    hist = F.concat(F.array(F.lit(BOS_ID)), F.slice("mapped", 1, F.col("i")))
-    pos = pos.withColumn(
-        "ctx", lookup_context(F.when(F.col("i") == 0, F.array(F.lit(BOS_ID))).otherwise(hist), order)
-    )
-    scored = score_pairs(pos.select("ctx", "w"), model)
-    summed = pos.join(scored, ["ctx", "w"]).groupBy("context").agg(F.sum("lm").alias("prefix_lm"))
-    return contexts.select("context").join(summed, "context", "left").select(
-        "context", F.coalesce("prefix_lm", F.lit(0.0)).alias("prefix_lm")
-    )
+    """``prefix_lm`` of each context ``(id, context)`` with a word. Words after
+    the same few words are scored once, in whichever contexts they stand."""
+    rows = map_positions(context_positions(contexts, order), model, "ctx", order - 1)
+    rows = materialize(map_unknown(rows, model, "w", is_array=False))
+    return rows.join(score_pairs(rows, model), ["ctx", "w"]).groupBy("id").agg(F.sum("lm").alias("prefix_lm"))
 
 
 def prefix_score_dedupe(steps: DataFrame, model: DataFrame, start: int = START_TOKEN) -> DataFrame:
     """Each distinct gated context scored once, with how many steps share it."""
-    order = model_order(model)
     gate = lm_start_gate(steps, start).where("gated")
-    # Distinct contexts with their step counts: far fewer rows than steps,
-    # read by several branches below, so written once.
-    shared = materialize(gate.groupBy("context").agg(F.count(F.lit(1)).alias("steps")))
-    mapped = map_unknown(
-        shared.withColumn("mapped", F.col("context")), model, "mapped", is_array=True, key="context"
-    )
-    scores = _context_scores(mapped.select("context", "mapped"), model, order)
-    return shared.join(scores, "context").select("context", "prefix_lm", F.col("steps").cast("bigint"))
+    # Distinct contexts with their step counts: far fewer rows than steps. They
+    # are written once, which also settles their ids.
+    shared = gate.groupBy("context").agg(F.count(F.lit(1)).alias("steps"))
+    shared = materialize(shared.withColumn("id", F.monotonically_increasing_id()))
+    scores = _context_scores(shared.select("id", "context"), model, model_order(model))
+    return shared.join(scores, "id", "left").select("context", F.coalesce("prefix_lm", F.lit(0.0)).alias("prefix_lm"), "steps")
 
 
 def ngram_prefix_score(steps: DataFrame, model: DataFrame, start: int = START_TOKEN) -> DataFrame:

@@ -85,3 +85,27 @@ def test_unknown_words_map_to_unk(spark):
     words = spark.createDataFrame([(1, 7), (2, 999), (3, None)], "k long, w int")
     got = {r["k"]: r["w"] for r in lm.map_unknown(words, model, "w", is_array=False).collect()}
     assert got == {1: 7, 2: lm.UNK_ID, 3: lm.UNK_ID}
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_contexts_are_scored_from_left_to_right(spark, order):
+    lines, lp, bo = random_model(7, order)
+    model = lm.model_table(load_arpa(spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string")))
+    rng = random.Random(7)
+    contexts = [[rng.choice([*WORDS, 999]) for _ in range(n)] for n in (1, 2, 3, 5, 40)]
+    contexts.append(contexts[-1][:20])  # a shared beginning
+    steps = [(k, [5, lm.START_TOKEN, *c]) for k, c in enumerate([*contexts, contexts[0]])]
+    found = lm.ngram_prefix_score(spark.createDataFrame(steps, "step_id long, prefix_ids array<int>"), model).collect()
+    assert len(found) == len(steps)
+    for r in found:
+        words = [lm.BOS_ID, *(w if w != 999 else lm.UNK_ID for w in steps[r.step_id][1][2:])]
+        want = sum(brute_score(tuple(words[max(i - order + 1, 0) : i]), words[i], lp, bo) for i in range(1, len(words)))
+        assert r.m == len(words) - 1 and math.isclose(r.prefix_lm, want, abs_tol=1e-9)
+
+
+def test_size_of_context_rows_grows_with_length_only(spark):
+    def size(length):
+        one = spark.createDataFrame([(1, list(range(length)))], "id long, context array<int>")
+        return sum(len(r.ctx) + 2 for r in lm.context_positions(one, 3).collect())
+
+    assert size(200) <= 2 * size(100) + 4
