@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from parlance.llm import text_arrays as T
 
 KINDS = ("email", "ip", "card", "phone")
+#: Labels of the CRF from 1 on; the last two have no pattern.
+LABELS = (*KINDS, "name", "address")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A look-behind keeps the scan linear: a run of digits that fails at its start fails inside as well.
@@ -65,27 +67,134 @@ _CLASS = np.full(256, 1, dtype=np.int64)
 _CLASS[[b for b in range(128) if not chr(b).isalnum()]] = 7
 for _k, (_members, _) in enumerate(_SHAPES):
     _CLASS[list(_members)] = _k
+_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
 _STEPS = np.cumprod([1, *(most + 1 for _, most in _SHAPES)])
 
+#: Words that tell what stands beside them: a person, a street, a phone number, a card.
+CUES = (
+    "mr mrs ms miss dr prof dear name signed patient",
+    "street st road rd avenue ave lane drive square",
+    "call phone tel telephone ring mobile fax text",
+    "card visa mastercard amex",
+)
+# Places of a word: its own cue, the cue of the word before, and a capital or none.
+_CUE_STATES = len(CUES) + 1
+_PLACES = 2 * _CUE_STATES**2
+
+# Invented lines with their personal data in brackets, labelled by hand.
+LABELLED_LINES = """
+Please call [phone 212-555-0142] before noon
+Call [phone (312) 555-0187] or write to us
+tel [phone 020 7946 0123] office hours 9 to 5
+Her phone [phone 415.555.0133] is off
+fax: [phone 617-555-0175]
+mobile [phone 07700 900123] or room 12
+The desk is at [phone 206-555-0119] until 6
+Reach us on [phone (503) 555-0161] in May 2021
++1 numbers such as [phone 1-800-555-0199] are free
+paid with card [card 4111 1111 1111 1112] on Monday
+Visa [card 5500-0000-0000-0005] expires 09/27
+card: [card 4000123412341234] was refused
+mastercard [card 5105 1051 0510 5101] and 20 more
+write to [email jane.roe@localhost] today
+mail [email root@server] or ask at desk 4
+send it to [email o'neil@example] by Friday
+Mr. [name John Smith] said that the plan works
+Mrs [name Mary Jones] left at 10
+Dr. [name Lee] sees 14 people a day
+Dear [name Anna Brown], thank you for the letter
+name: [name Peter Novak] age 44
+Yesterday Prof. [name Ruth Adler] spoke in Berlin
+signed [name Tom Baker] on 3 March 2020
+Then Ms [name Clara Diaz] and Mr [name Omar Haddad] met
+patient [name Eva Lind] room 7
+He lives at [address 12 Baker Street] in London
+Send it to [address 4021 Oak Avenue] by 5 May
+the shop on [address 7 Mill Lane] is closed
+She moved to [address 310 North Park Road] in 1999
+[address 55 King Street] is for sale
+Our office: [address 1600 Hill Drive], second floor
+We met in New York and Los Angeles in 2015
+The United Nations and the World Bank agree
+In the end. The river rose. Then it fell
+On Monday, Berlin had 35 cases and Paris 12
+Order 2390409500648960 was sent on 12 June
+id 4111111111111112 in table 5
+Part number 8839201744120398 costs 40
+version 3.12.4 came out on 2024-03-01
+The total is 1200 or 13.5 percent of 8900
+Chapter 4. The Old Man And The Sea
+Terms And Conditions Of Use For All Guests In Both Houses
+Red Red Red Red Red Red Red Red Red Red Red Red
+One left. Two stayed. Then nobody. Rain came. Wind too
+from 1914 to 1918 and 1939 to 1945
+call foo(x, 12) and then bar[3]
+The street was empty. Nobody came
+The road to Rome is long
+A card game for 4 players. It is fun
+He said: The name of the Rose is old
+x = 10 y = 200 z = 3000
+see page 212 or 555 and note 100
+@media screen and @import are rules
+for i in range(100): total += i * 37
+Temperatures of 12 to 15 degrees. Rain on Tuesday
+ISBN 9780306406157 and 5000 copies
+""".strip().split("\n")
+_MARK = re.compile(r"\[(%s) ([^\]]+)\]" % "|".join(LABELS))
+
+
+def labelled_table(lines: list[str] = LABELLED_LINES) -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """Texts with spans (kind, start, end) out of lines with marks like
+    ``[name Jane Roe]``."""
+    table = []
+    for line in lines:
+        text, spans, done = "", [], 0
+        for mark in _MARK.finditer(line):
+            text += line[done : mark.start()]
+            spans.append((mark[1], len(text), len(text) + len(mark[2])))
+            text, done = text + mark[2], mark.end()
+        table.append((text + line[done:], spans))
+    return table
+
 
 @dataclass
 class CrfModel:
-    """Weights of a linear-chain CRF: per word shape and label, and per pair
-    of neighbouring labels. Label 0 is no personal data."""
+    """Weights of a linear-chain CRF: per word shape and label, per place and
+    label, and per pair of neighbouring labels. Label 0 is no personal data."""
 
     shapes: np.ndarray
+    places: np.ndarray
     moves: np.ndarray
 
 
-def marked_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, shape and run of all words with a digit or an @. Words
-    without either are label 0 by rule and separate the runs."""
+def _cue_table() -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the cue words, with marks behind them, and their cues."""
+    words = [(word + mark, k) for k, group in enumerate(CUES, 1) for word in group.split() for mark in ("", ".", ":", ",")]
+    ends = np.cumsum([len(w) for w, _ in words])
+    hashes = T.hash_words(np.frombuffer("".join(w for w, _ in words).encode(), dtype=np.uint8), ends - [len(w) for w, _ in words], ends)
+    order = np.argsort(hashes)
+    return hashes[order], np.array([k for _, k in words])[order]
+
+
+_CUE_HASHES, _CUE_KINDS = _cue_table()
+
+
+def marked_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, shape, place and run of all words that have a digit, an @ or
+    a single capital at the start, and of those beside them. Other words are label 0
+    by rule and separate the runs."""
     starts, ends, at = T.word_bounds(data, offsets)
     telling = np.zeros(len(data) + 1, dtype=np.int64)
     np.cumsum((_CLASS[data] == 0) | (_CLASS[data] == 2), out=telling[1:])
-    chosen = np.flatnonzero(telling[ends] > telling[starts])
+    large = np.append((data >= ord("A")) & (data <= ord("Z")), False)
+    capital = large[starts] & ~large[starts + 1]
+    marked = (telling[ends] > telling[starts]) | capital
     first = np.zeros(len(starts) + 1, dtype=bool)
     first[at] = True
+    joined, near = ~first[1 : len(starts)], marked.copy()
+    near[1:] |= marked[:-1] & joined
+    near[:-1] |= marked[1:] & joined
+    chosen = np.flatnonzero(near)
     breaks = np.append(True, np.diff(chosen) > 1)[: len(chosen)] | first[chosen]
     starts, ends = starts[chosen], ends[chosen]
     sizes = ends - starts
@@ -93,7 +202,12 @@ def marked_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     inside = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     counts = np.bincount(owner * 8 + _CLASS[data[inside]], minlength=8 * len(chosen)).reshape(-1, 8)
     shape = sum(np.minimum(counts[:, k], most) * _STEPS[k] for k, (_, most) in enumerate(_SHAPES))
-    return starts, ends, np.asarray(shape, dtype=np.int64).reshape(len(chosen)), np.cumsum(breaks) - 1
+    hashes = T.hash_words(data, starts, ends)
+    known = np.minimum(np.searchsorted(_CUE_HASHES, hashes), len(_CUE_HASHES) - 1)
+    cue = np.where(_CUE_HASHES[known] == hashes, _CUE_KINDS[known], 0)
+    before = np.where(breaks, 0, np.append(0, cue[:-1])[: len(cue)])
+    place = capital[chosen] + 2 * (cue + _CUE_STATES * before)
+    return starts, ends, np.asarray(shape, dtype=np.int64).reshape(len(chosen)), place, np.cumsum(breaks) - 1
 
 
 def _padded(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -103,7 +217,7 @@ def _padded(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return run - run[0], column, int(column.max()) + 1
 
 
-def viterbi(model: CrfModel, shape: np.ndarray, run: np.ndarray) -> np.ndarray:
+def viterbi(model: CrfModel, shape: np.ndarray, place: np.ndarray, run: np.ndarray) -> np.ndarray:
     """Best label of every word; all runs of similar length go together."""
     labels = np.zeros(len(shape), dtype=np.int64)
     sizes = np.bincount(run)[run] if len(run) else run
@@ -116,7 +230,7 @@ def viterbi(model: CrfModel, shape: np.ndarray, run: np.ndarray) -> np.ndarray:
         row, column, width = _padded(np.unique(run[rows], return_inverse=True)[1])
         score = np.zeros((row.max() + 1, width, len(model.moves)))
         score[:, :, 1:] = -1e9  # behind its end a run has label 0
-        score[row, column] = model.shapes[shape[rows]]
+        score[row, column] = model.shapes[shape[rows]] + model.places[place[rows]]
         best, back = score[:, 0] + model.moves[0], []
         for k in range(1, width):
             ways = best[:, :, None] + model.moves
@@ -135,29 +249,30 @@ def train_crf(table: list[tuple[str, list[tuple[str, int, int]]]], rounds: int =
     Maximises the likelihood by gradient steps over forward and backward
     sums. Runs of words are cut at 12 words for training only.
     """
-    shapes, runs, truth, base = [], [], [], 0
+    shapes, places, runs, truth, base = [], [], [], [], 0
     for text, spans in table:
         data = np.frombuffer(text.encode(), dtype=np.uint8)
-        starts, ends, shape, run = marked_words(data, np.array([0, len(data)]))
+        starts, ends, shape, place, run = marked_words(data, np.array([0, len(data)]))
         if len(starts):
             chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             label = np.zeros(len(starts), dtype=np.int64)
             for kind, start, end in spans:
-                label[(chars[starts] < end) & (chars[ends] > start)] = KINDS.index(kind) + 1
+                label[(chars[starts] < end) & (chars[ends] > start)] = LABELS.index(kind) + 1
             shapes.append(shape)
+            places.append(place)
             truth.append(label)
             runs.append(base + run)
             base += run[-1] + 1
-    count, states = int(_STEPS[-1]), len(KINDS) + 1
+    count, states = int(_STEPS[-1]), len(LABELS) + 1
     if not shapes:
-        return CrfModel(np.zeros((count, states)), np.zeros((states, states)))
-    shape, truth, run = map(np.concatenate, (shapes, truth, runs))
+        return CrfModel(np.zeros((count, states)), np.zeros((_PLACES, states)), np.zeros((states, states)))
+    shape, place, truth, run = map(np.concatenate, (shapes, places, truth, runs))
     _, column, _ = _padded(run)
     run = np.unique(run * (1 << 20) + column // 12, return_inverse=True)[1]
     row, column, width = _padded(run)
     size = row.max() + 1
-    parts = np.stack([shape // _STEPS[k] % (most + 1) + 32 * k for k, (_, most) in enumerate(_SHAPES)], axis=1)
-    weights, moves = np.zeros((32 * len(_SHAPES), states)), np.zeros((states, states))
+    parts = np.stack([*(shape // _STEPS[k] % (most + 1) + 32 * k for k, (_, most) in enumerate(_SHAPES)), place + 32 * len(_SHAPES)], axis=1)
+    weights, moves = np.zeros((32 * len(_SHAPES) + _PLACES, states)), np.zeros((states, states))
     slow_w, slow_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
     chain = np.zeros((size, width + 2), dtype=np.int64)
     chain[row, column + 1] = truth
@@ -193,19 +308,7 @@ def train_crf(table: list[tuple[str, list[tuple[str, int, int]]]], rounds: int =
         moves -= 0.5 * change / np.sqrt(slow_m)
     every = np.arange(count)
     table = sum(weights[every // _STEPS[k] % (most + 1) + 32 * k] for k, (_, most) in enumerate(_SHAPES))
-    return CrfModel(table, moves)
-
-
-def labelled_table(docs: DataFrame, text_col: str = "text", *, rows: int = 2_000) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """A small training table: different lines with a digit or an @ out of
-    ``docs``, with the spans of the patterns. Lines are dealt into ``rows``
-    groups by their hash and each group gives one, so the driver gets no more
-    than that from any number of tasks."""
-    lines = docs.select(F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("line")).where(F.col("line").rlike("[0-9@]") & (F.length("line") < 5_000))
-    lines = lines.withColumn("hash", F.xxhash64("line"))
-    chosen = lines.groupBy(F.pmod("hash", F.lit(rows))).agg(F.min("hash").alias("hash")).select("hash")
-    found = lines.join(F.broadcast(chosen), "hash", "left_semi").select("line").distinct().collect()
-    return [(line, pattern_spans(line)) for line in sorted(r.line for r in found)]
+    return CrfModel(table, weights[32 * len(_SHAPES) :], moves)
 
 
 def find_personal_data(docs: DataFrame, model: CrfModel, text_col: str = "text") -> DataFrame:
@@ -214,7 +317,7 @@ def find_personal_data(docs: DataFrame, model: CrfModel, text_col: str = "text")
     Starts and ends count characters of the whole text. ``pattern`` tells the
     spans of the exact patterns, all of which are there, from those that only
     the CRF sees; these never overlap the former. Spans are ordered by kind
-    (email, ip, card, phone) and start. Null and empty texts have none. A
+    (email, ip, card, phone, name, address) and start. Null and empty texts have none. A
     column named ``pii`` in ``docs`` is replaced.
     """
     docs = docs.drop("pii")
@@ -229,22 +332,24 @@ def find_personal_data(docs: DataFrame, model: CrfModel, text_col: str = "text")
                 for row, kind, start, end in _crf_spans(model, data, offsets):
                     if all(end <= s or e <= start for _, s, e, exact in own[row] if exact):
                         own[row].append((kind, start, end, False))
-                found += [[{"kind": KINDS[k], "start": s, "end": e, "pattern": x} for k, s, e, x in sorted(spans)] for spans in own]
+                found += [[{"kind": LABELS[k], "start": s, "end": e, "pattern": x} for k, s, e, x in sorted(spans)] for spans in own]
             yield T.with_columns(batch, pii=pa.array(found, type=pa.list_(span)))
 
     return docs.mapInArrow(run, T.schema_with(docs, pii="array<struct<kind:string,start:int,`end`:int,pattern:boolean>>"))
 
 
 def _crf_spans(model: CrfModel, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(row, kind, start, end) of neighbouring words with the same label."""
-    starts, ends, shape, run = marked_words(data, offsets)
+    """(row, kind, start, end) of neighbouring words with the same label,
+    without the marks behind the last one."""
+    starts, ends, shape, place, run = marked_words(data, offsets)
     if not len(starts):
         return
-    label = viterbi(model, shape, run)
+    label = viterbi(model, shape, place, run)
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     opens = np.append(True, (label[1:] != label[:-1]) | (run[1:] != run[:-1]))
     closes = np.append(opens[1:], True)
     first, last = np.flatnonzero(opens & (label > 0)), np.flatnonzero(closes & (label > 0))
+    ends[last] -= (ends[last] - starts[last] > 1) & _STOPS[data[ends[last] - 1]]
     row = np.searchsorted(offsets, starts[first], side="right") - 1
     shift = chars[offsets[row]]
     yield from zip(row.tolist(), (label[first] - 1).tolist(), (chars[starts[first]] - shift).tolist(), (chars[ends[last]] - shift).tolist())

@@ -98,7 +98,7 @@ def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts by pattern, and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.train_crf(pii.labelled_table(docs)))
+    found = pii.find_personal_data(docs, pii.train_crf(pii.labelled_table()))
     base = F.filter("pii", lambda s: s["pattern"])
     counts = {f"n_{kind}": _number(base, kind) for kind in pii.KINDS}
     order = ("kind", "start", "end")

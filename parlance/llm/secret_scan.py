@@ -44,32 +44,37 @@ def _letters(text: Column) -> Column:
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", *, rows: int = 4_000) -> DataFrame:
     """Training samples ``(string, random)`` from about ``rows`` texts chosen
-    by a hash: their words of letters as ordinary identifiers, and hashes of
-    the same words, written in base 64 and base 16, as random strings."""
+    by a hash. Ordinary strings are their words, identifiers and numbers outside
+    the patterns' matches. Random ones are hashes of the same strings, written
+    in base 64 and base 16."""
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where("text is not null")
     share = rows / max(texts.count(), 1)
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{6,}"), F.lit(0))).alias("word")).distinct()
+    ordinary = F.col("text")
+    for pattern, _, _ in PATTERNS.values():
+        ordinary = F.regexp_replace(ordinary, pattern, " ")
+    words = chosen.select(F.explode(F.regexp_extract_all(ordinary, F.lit(r"[A-Za-z0-9_-]{6,}"), F.lit(0))).alias("word")).distinct()
     digest = F.sha2("word", 256)
     strings = F.posexplode(F.array("word", F.base64(F.unhex(digest)), digest)).alias("way", "string")
     return words.select(strings).select("string", (F.col("way") > 0).alias("random"))
 
 
-def train_markov(samples: DataFrame) -> list[int]:
+def train_markov(samples: DataFrame, *, weight: float = 10.0) -> list[int]:
     """Log-likelihood ratio, random against ordinary, of each character after
-    each other one, in thousandths. Counts are smoothed by one for each pair;
-    without samples all ratios are 0. The table has a fixed size."""
+    each other one, in thousandths. Every count is smoothed by ``weight``
+    characters as frequent as they are in all strings of their kind, so that a
+    rare pair of common characters and one of rare characters differ. Without
+    samples all ratios are 0. The table has a fixed size."""
     letters = samples.where("string is not null and random is not null").select("random", _letters(F.col("string")).alias("c"))
     steps = bind(F.col("c"), lambda c: F.transform(c, lambda a, k: a * len(ALPHABET) + F.get(c, k + 1)))
     pairs = letters.select("random", F.explode(steps).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.where("pair >= 0").groupBy("random", "pair").count().collect()}
-    size, ratios = len(ALPHABET), []
-    for a in range(size):
-        total = {kind: sum(counts.get((kind, a * size + b), 0) for b in range(size)) + size for kind in (True, False)}
-        for b in range(size):
-            random, plain = ((counts.get((kind, a * size + b), 0) + 1) / total[kind] for kind in (True, False))
-            ratios.append(round(1000 * math.log(random / plain)))
-    return ratios
+    size, chances = len(ALPHABET), {}
+    for kind in (True, False):
+        table = [[counts.get((kind, a * size + b), 0) for b in range(size)] for a in range(size)]
+        each = [sum(row[b] for row in table) + 1 for b in range(size)]
+        chances[kind] = [(n + weight * each[b] / sum(each)) / (sum(row) + weight) for row in table for b, n in enumerate(row)]
+    return [round(1000 * math.log(random / plain)) for random, plain in zip(chances[True], chances[False])]
 
 
 def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", *, least_ratio: float = 1.0) -> DataFrame:
@@ -93,10 +98,11 @@ def find_secrets(docs: DataFrame, ratios: list[int], text_col: str = "text", *,
         pairs = bind(_letters(hit), lambda c: F.transform(F.slice(c, F.lit(1), F.size(c) - 1), lambda a, k: F.get(number_table(ratios), a * len(ALPHABET) + F.get(c, k + 1))))
         return F.aggregate(pairs, F.lit(0).cast("long"), lambda s, v: s + v) >= F.lit(1000 * least_ratio) * (F.char_length(hit) - 1)
 
-    found = docs.withColumns({"__base": F.concat(*base), "__random": _spans(text, CANDIDATE, "random", looks_random)})
-    apart = bind(F.col("__base"), lambda known: F.filter("__random", lambda r: ~F.exists(known, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))))
+    # The given columns travel as one, so that their names are free.
+    found = docs.select(F.struct("*").alias("row"), F.concat(*base).alias("base"), _spans(text, CANDIDATE, "random", looks_random).alias("random"))
+    apart = bind(F.col("base"), lambda known: F.filter("random", lambda r: ~F.exists(known, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))))
     rank = {kind: k for k, kind in enumerate((*PATTERNS, "random"))}
-    ranked = F.transform(F.concat("__base", apart), lambda s: F.struct(
+    ranked = F.transform(F.concat("base", apart), lambda s: F.struct(
         s["start"].alias("start"), F.coalesce(*[F.when(s["kind"] == kind, k) for kind, k in rank.items()]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     ordered = F.transform(F.sort_array(ranked), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return found.select(*[found[f"`{c}`"] for c in docs.columns], ordered.alias("secrets"))
+    return found.select("row", ordered.alias("secrets")).select("row.*", "secrets")

@@ -77,12 +77,14 @@ def assign_shards(docs: DataFrame, key_col: str, tree: list[Shard], *, parts: in
     """
     docs = docs.drop("shard", "slot")
     part = F.pmod(F.xxhash64(F.lit("slot"), F.col(key_col)), F.lit(parts))
-    placed = docs.withColumns({"shard": shard_of(F.col(key_col), tree), "__part": part})
-    sizes = placed.groupBy("shard", "__part").agg(F.count("*").alias("__size"))
-    before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
-    inside = Window.partitionBy("shard", "__part").orderBy(F.col(key_col), *[F.col(f"`{c}`") for c, kind in docs.dtypes if c != key_col and not kind.startswith("map")])
-    ranked = placed.withColumn("__rank", F.row_number().over(inside))
-    return ranked.join(F.broadcast(starts), ["shard", "__part"]).select(
-        *[ranked[f"`{c}`"] for c in docs.columns], "shard", (F.col("__start") + F.col("__rank") - 1).alias("slot")
-    )
+    # The given columns travel as one, so that their names are free.
+    placed = docs.select(F.struct("*").alias("row"), F.col(key_col).alias("key"), shard_of(F.col(key_col), tree).alias("shard"), part.alias("part"))
+    sizes = placed.groupBy("shard", "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    # Maps have no order, nor has anything that holds one.
+    ordered = [F.col("row")[c] for c, kind in docs.dtypes if c != key_col and "map<" not in kind]
+    inside = Window.partitionBy("shard", "part").orderBy("key", *ordered)
+    ranked = placed.withColumn("rank", F.row_number().over(inside))
+    slots = ranked.join(F.broadcast(starts), ["shard", "part"]).select("row", "shard", (F.col("start") + F.col("rank") - 1).alias("slot"))
+    return slots.select("row.*", "shard", "slot")
