@@ -126,6 +126,9 @@ The total is 1200 or 13.5 percent of 8900
 Chapter 4. The Old Man And The Sea
 Terms And Conditions Of Use For All Guests In Both Houses
 Red Red Red Red Red Red Red Red Red Red Red Red
+So So So So So So So So So So So So
+Home News Sport Weather Shop Travel Food Music Arts Video Help About
+Winter. Spring. Summer. Autumn. Sun. Moon. Stars. Rain. Snow. Wind. Ice. Fog.
 One left. Two stayed. Then nobody. Rain came. Wind too
 from 1914 to 1918 and 1939 to 1945
 call foo(x, 12) and then bar[3]
