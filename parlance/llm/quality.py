@@ -80,15 +80,16 @@ def measure_quality(docs: DataFrame, ratios: list[int], text_col: str = "text",
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(GAPS)) != "")
     score = lambda words: F.aggregate(_pair_slots(words), F.lit(0).cast("long"), lambda s, slot: s + F.get(number_table(ratios), slot))
     counts = bind(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), F.char_length(F.array_join(w, "")).cast("long").alias("chars"), _repeated(w).alias("again"), score(w).alias("score")))
-    step = docs.withColumns({"__counts": counts, "__lines": lines})
+    # The given columns travel as one, so that their names are free.
+    symbols = F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long")
+    step = docs.select(F.struct("*").alias("row"), counts.alias("counts"), lines.alias("lines"), symbols.alias("n_symbols"))
     step = step.withColumns({
-        "word_chars": F.col("__counts.chars"),
-        "n_symbols": F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
-        "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-        "n_words": F.col("__counts.n"),
-        "n_repeat_words": F.col("__counts.again"),
-        "quality_ratio": F.col("__counts.score") / (1000.0 * F.greatest(F.col("__counts.n"), F.lit(1))),
+        "word_chars": F.col("counts.chars"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "n_words": F.col("counts.n"),
+        "n_repeat_words": F.col("counts.again"),
+        "quality_ratio": F.col("counts.score") / (1000.0 * F.greatest(F.col("counts.n"), F.lit(1))),
     })
     step = step.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     step = step.withColumn("kept", ~F.col("base_failed") & (F.col("quality_ratio") >= least_ratio))
-    return step.drop("__counts", "__lines")
+    return step.select("row.*", "word_chars", "n_symbols", "n_dup_lines", "n_words", "n_repeat_words", "quality_ratio", "base_failed", "kept")

@@ -6,17 +6,17 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from parlance.llm import pii, secret_scan, sharding
+from parlance.llm import pii, quality, secret_scan, sharding
 
 # Every name that one of these operators gives a column of its own.
-INNER = ["row", "key", "part", "rank", "start", "size", "base", "random", "kind", "end", "a.b"]
+INNER = ["row", "key", "part", "rank", "start", "size", "base", "random", "kind", "end", "counts", "lines", "a.b"]
 
 
 def test_no_column_name_clashes(spark):
     docs = spark.range(60).withColumn("text", F.lit("password: hunter22 " + "x" * 20)).withColumns({c: F.lit(c) for c in INNER})
     docs = docs.withColumn("maps", F.array(F.create_map(F.lit("k"), F.lit(1))))
     given = sorted(map(str, docs.collect()))
-    for found in (sharding.assign_shards(docs, "id", sharding.even_tree(4)), secret_scan.find_secrets(docs, [0] * len(secret_scan.ALPHABET) ** 2)):
+    for found in (sharding.assign_shards(docs, "id", sharding.even_tree(4)), secret_scan.find_secrets(docs, [0] * len(secret_scan.ALPHABET) ** 2), quality.measure_quality(docs, [0] * quality.SLOTS)):
         assert found.columns[: len(docs.columns)] == docs.columns
         assert sorted(map(str, found.select(*[f"`{c}`" for c in docs.columns]).collect())) == given
 
