@@ -8,7 +8,8 @@ alive across tasks, so weights are not reloaded per task or per batch.
 Four shapes, all Arrow-batched (no row-at-a-time Python UDF):
 
 * ``map_waveforms``: one waveform in, one waveform out, same key
-  (``mapInPandas``).
+  (``mapInArrow``). Each result is handed on before the next is made, so a worker
+  holds one of them at a time.
 * ``separate_blocks``: recordings cut into fixed blocks of frames, each block
   separated into stems and split back into frames (``applyInPandas`` over
   ``(audio_id, block)``). A block is a bounded group whatever the recording's
@@ -33,6 +34,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,21 +94,24 @@ def map_waveforms(
 
     key = model_key(model_name, factory)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = loaded(key, factory)
-        for pdf in batches:
-            outs, errs = [], []
-            for wave in pdf[samples]:
-                try:
-                    out = np.asarray(model(np.asarray(wave, dtype=np.float32)), dtype=np.float32)
-                    outs.append(out.reshape(-1))
-                    errs.append(None)
-                except Exception as exc:
-                    outs.append(None)
-                    errs.append(_error(exc))
-            yield pdf[keys].assign(**{samples: outs, "error": errs})
-
-    return rows.select(*keys, samples).mapInPandas(run, schema)
+    def enhanced(wave: pa.ListScalar) -> tuple[np.ndarray | None, str | None]:
+        try:
+            given = wave.values.to_numpy(zero_copy_only=False) if wave.is_valid else None
+            return np.asarray(loaded(key, factory)(np.array(given, dtype=np.float32)), dtype=np.float32).reshape(-1), None
+        except Exception as exc:
+            return None, _error(exc)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded(key, factory)
+        for batch in batches:
+            for at, wave in enumerate(batch.column(samples)):
+                out, error = enhanced(wave)
+                ends = pa.array([0, 0 if out is None else len(out)], pa.int32())
+                found = pa.ListArray.from_arrays(ends, pa.array([] if out is None else out, pa.float32()), mask=pa.array([out is None]))
+                row = batch.select(keys).slice(at, 1)
+                yield pa.RecordBatch.from_arrays([*row.columns, found, pa.array([error], pa.string())], names=schema.names)
+
+    return rows.select(*keys, samples).mapInArrow(run, schema)
 
 
 # --- separation over blocks of frames ----------------------------------------

@@ -67,6 +67,41 @@ def test_enhance_row_errors_are_quarantined(spark):
             assert r["error"] is None and len(r["samples"]) == r["n"]
 
 
+class PeakMemory:
+    """Enhancer whose first sample is the most memory, in MB, that its worker has
+    taken since the model was loaded (made up for the test)."""
+
+    def __init__(self):
+        with open("/proc/self/clear_refs", "w") as reset:
+            reset.write("5")
+        self.before = self.peak()
+
+    def peak(self):
+        with open("/proc/self/status") as status:
+            return next(int(line.split()[1]) for line in status if line.startswith("VmHWM")) / 1024
+
+    def __call__(self, wave):
+        return np.append(np.float32(self.peak() - self.before), wave[1:])
+
+
+def test_enhancer_hands_on_each_result_before_the_next(spark):
+    waves = spark.range(0, 4_000, 1, 1).select("id", F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda x: (x + F.col("id")).cast("float")).alias("samples"))
+    out = host.map_waveforms(waves, ["id"], "memory", PeakMemory)
+    found = out.agg(F.count("samples").alias("n"), F.max(F.col("samples")[0]).alias("mb")).first()
+    # 320 MB pass through one worker, 64 MB at a time.
+    assert found.n == 4_000
+    assert found.mb < 200
+
+
+def test_waveforms_with_gaps_keep_their_keys(spark):
+    given = [(1, None, [1.0, None]), (None, "b", None), (3, "c", []), (3, "c", [2.0, -4.0])]
+    rows = spark.createDataFrame(given, "id long, name string, samples array<double>").coalesce(1)
+    found = [tuple(r) for r in host.map_waveforms(rows, ["name", "id"], "double", lambda: lambda wave: wave * 2 if len(wave) else 1 / 0).collect()]
+    assert [f[:2] for f in found] == [(None, 1), ("b", None), ("c", 3), ("c", 3)]
+    assert found[0][2][0] == 2 and np.isnan(found[0][2][1]) and found[3][2:] == ([4.0, -8.0], None)
+    assert [f[2] for f in found[1:3]] == [None, None] and found[1][3] and found[2][3] == "division by zero"
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_stems_add_up_to_the_input(spark, dataset):
     root = data_root(dataset)
