@@ -40,6 +40,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parlance.operators.signal import mono_mixdown
+
 # Frames of neighbouring audio on each side of a separated block (10,000 samples).
 MARGIN_FRAMES = 25
 
@@ -118,7 +120,7 @@ def map_waveforms(
 
 
 def separate_blocks(
-    mono: DataFrame,
+    frames: DataFrame,
     model_name: str,
     factory: Callable[[], Callable[[np.ndarray], dict[str, np.ndarray]]],
     block_frames: int,
@@ -127,6 +129,9 @@ def separate_blocks(
 ) -> DataFrame:
     """Separate mono frames ``(audio_id, frame_no, samples)`` into stems.
 
+    Frames with a ``channel`` are mixed to mono first. That happens where their
+    block is separated, so all samples are shuffled once.
+
     Frames are grouped into blocks of ``block_frames`` consecutive frames,
     each with the ``margin_frames`` frames before and after it. The model gets
     these samples in time order and returns one array of the same length per
@@ -185,10 +190,10 @@ def separate_blocks(
 
     first = F.greatest(F.floor((F.col("frame_no") - margin_frames) / block_frames), F.lit(0))
     last = F.floor((F.col("frame_no") + margin_frames) / block_frames)
-    blocks = mono.select(
-        "audio_id", "frame_no", F.col("samples").cast("array<float>").alias("samples"),
-        F.explode(F.sequence(first, last)).alias("block"),
-    )
+    blocks = frames.withColumn("block", F.explode(F.sequence(first, last)))
+    if "channel" in frames.columns:
+        blocks = mono_mixdown(blocks.repartition("audio_id", "block"), "block")
+    blocks = blocks.select("audio_id", "frame_no", F.col("samples").cast("array<float>").alias("samples"), "block")
     return blocks.groupBy("audio_id", "block").applyInPandas(run, schema)
 
 

@@ -16,6 +16,8 @@ size bounded, and every operator here works frame-local:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +35,8 @@ PROMPT_FRAMES = 20
 SILENCE_SAMPLES = 8_000
 # Frames per block for the two-level scans over run boundaries.
 RUN_BLOCK_FRAMES = 8_192
+# Frames per block when stored frames are looked up for segments.
+LOOKUP_BLOCK_FRAMES = 64
 # Groups that a recording's frames are dealt over in joins with its facts.
 RECORDING_PARTS = 64
 
@@ -68,9 +72,11 @@ def channel_select(frames: DataFrame, channel: int = 0) -> DataFrame:
     )
 
 
-def mono_mixdown(frames: DataFrame) -> DataFrame:
-    """Per (audio_id, frame_no): the per-sample mean over the channels, in double."""
-    grouped = frames.groupBy("audio_id", "frame_no").agg(
+def mono_mixdown(frames: DataFrame, *within: str) -> DataFrame:
+    """Per (audio_id, frame_no): the per-sample mean over the channels, in double.
+
+    Columns named in ``within`` stay, and frames that differ in them are mixed apart."""
+    grouped = frames.groupBy("audio_id", *within, "frame_no").agg(
         F.sort_array(F.array_distinct(F.collect_list(F.struct("channel", "samples")))).alias("chs")
     )
     n_ch = F.size("chs")
@@ -83,7 +89,7 @@ def mono_mixdown(frames: DataFrame) -> DataFrame:
         return total / n_ch
 
     return grouped.select(
-        "audio_id", "frame_no", F.transform(first, mean_at).cast("array<double>").alias("samples")
+        "audio_id", *within, "frame_no", F.transform(first, mean_at).cast("array<double>").alias("samples")
     )
 
 
@@ -387,7 +393,7 @@ def chunk_names(segments: DataFrame, recordings: DataFrame) -> DataFrame:
 
 def segment_slice(segments: DataFrame, frames: DataFrame, channel: int = 0) -> DataFrame:
     """Samples ``[start, end)`` of one channel for every segment."""
-    return slice_mono(segments, channel_select(frames, channel))
+    return slice_mono(segments, channel_select(frames, channel), segment_frames)
 
 
 def segment_frames(segments: DataFrame, frames: DataFrame) -> DataFrame:
@@ -397,6 +403,19 @@ def segment_frames(segments: DataFrame, frames: DataFrame) -> DataFrame:
     return cover.join(frames, ["audio_id", "frame_no"])
 
 
+def stored_segment_frames(segments: DataFrame, frames: DataFrame, block: int = LOOKUP_BLOCK_FRAMES) -> DataFrame:
+    """As ``segment_frames``, for segments and frames that are read from tables.
+
+    Segments are repeated for each block of ``block`` frames that they touch, not
+    for each frame. They so stay a small table, which Spark can send to the
+    frames instead of shuffling all samples.
+    """
+    first, last = F.floor(F.col("start") / FRAME), F.floor((F.col("end") - 1) / FRAME)
+    cover = segments.select("audio_id", "seg_no", "start", "end", F.explode(F.sequence(F.floor(first / block), F.floor(last / block))).alias("_block"))
+    numbered = frames.withColumn("_block", F.floor(F.col("frame_no") / block))
+    return numbered.join(cover, ["audio_id", "_block"]).where(F.col("frame_no").between(first, last)).drop("_block")
+
+
 def incomplete_recordings(segments: DataFrame, frames: DataFrame, channel: int = 0) -> DataFrame:
     """Ids of recordings that lack some of their segments' samples. Only the
     lengths of frames are compared."""
@@ -408,14 +427,14 @@ def incomplete_recordings(segments: DataFrame, frames: DataFrame, channel: int =
     return short.select("audio_id").distinct()
 
 
-def slice_mono(segments: DataFrame, mono: DataFrame) -> DataFrame:
+def slice_mono(segments: DataFrame, mono: DataFrame, find: Callable = stored_segment_frames) -> DataFrame:
     """Samples ``[start, end)`` of mono frames for every segment.
 
-    Each segment is exploded to the frame numbers it covers and equi-joined
-    to the frames - never a range join - then trimmed and reassembled in
-    frame order.
+    ``find`` joins each segment to the frames it covers, by an equi-join on
+    frames or blocks of them; these are then trimmed and reassembled in frame
+    order.
     """
-    joined = segment_frames(segments, mono)
+    joined = find(segments, mono)
     off = F.col("frame_no") * FRAME
     lo = F.greatest(F.col("start") - off, F.lit(0))
     hi = F.least(F.col("end") - off, F.size("samples"))

@@ -56,6 +56,6 @@ class StageTable:
         run = F.lit(uuid.uuid4().hex).alias("run")
         seen, done = Observation(), Observation()
         columns = [c for c in self._table("rows").columns if c != "run"]
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()]).select(*columns, run).write.mode("append").parquet(f"{self.path}/rows")
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()]).select(*columns, run).write.mode("append").option("compression", "zstd").parquet(f"{self.path}/rows")
         recordings.select("audio_id").distinct().observe(done, F.count(F.lit(1)).alias("recordings")).select("audio_id", run).write.mode("append").parquet(f"{self.path}/finished")
         return {name: value or 0 for name, value in (seen.get | done.get).items()}

@@ -29,8 +29,11 @@ RECOGNITION_BATCH = 64
 
 
 def vocals_from_stems(stems: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(vocals frames of recordings whose blocks all succeeded, failed ids)."""
-    failed = stems.where(F.col("error").isNotNull()).select("audio_id").distinct()
+    """(vocals frames of recordings whose blocks all succeeded, failed ids).
+
+    The failed ids are written first: they are few, and once their size is known
+    the vocals need no shuffle to leave them out."""
+    failed = materialize(stems.where(F.col("error").isNotNull()).select("audio_id").distinct())
     vocals = (
         stems.where(F.col("stem") == "vocals")
         .select("audio_id", "frame_no", "samples")
@@ -45,8 +48,8 @@ def stem_split(
     model_name: str = "separator",
 ) -> DataFrame:
     """Vocals of every recording; a recording with a failing block yields nothing."""
-    mono = sig.mono_mixdown(read_table(spark, root, "frames"))
-    stems = materialize(host.separate_blocks(mono, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
+    frames = read_table(spark, root, "frames")
+    stems = materialize(host.separate_blocks(frames, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
     return vocals_from_stems(stems)[0]
 
 
@@ -54,7 +57,7 @@ def separated_vocals(frames: DataFrame, recordings: DataFrame, factory: Callable
     """Vocals of these recordings as mono frames at 16 kHz, and the ids of those
     that the model fails on. Frames of other recordings are left out."""
     wanted = sig.join_recordings(frames, recordings.select("audio_id"), "left_semi")
-    stems = materialize(host.separate_blocks(sig.mono_mixdown(wanted), model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
+    stems = materialize(host.separate_blocks(wanted, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
     vocals, failed = vocals_from_stems(stems)
     vocals = vocals.withColumn("samples", F.col("samples").cast("array<double>"))
     return sig.at_rate(vocals, recordings), failed
@@ -86,7 +89,6 @@ def vocals_job(
     table = StageTable(spark, output_dir(spark, "vocals", root), VOCALS_COLUMNS, part="frame_no")
     todo = materialize(missing.join(table.unfinished(frames), "audio_id"))
     vocals, failed = separated_vocals(frames, todo, factory, model_name)
-    failed = materialize(failed)
     table.add(vocals, todo.join(failed, "audio_id", "left_anti"))
     failed.write.mode("overwrite").parquet(output_dir(spark, "vocals_failed", root))
     return table.read()

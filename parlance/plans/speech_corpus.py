@@ -59,7 +59,6 @@ class SpeechCorpus:
         table = self.tables["vocals"]
         todo = materialize(self.recordings.select("audio_id", "sample_rate").join(table.unfinished(self.frames), "audio_id"))
         vocals, failed = separated_vocals(self.frames, todo, self.separator, "separator")
-        failed = materialize(failed)
         seen = table.add(vocals, todo.join(failed, "audio_id", "left_anti"), samples=F.sum(F.size("samples")))
         lost = failed.count()
         return {"rows_in": seen["recordings"] + lost, "rows_out": seen["recordings"], "failed": lost, "samples": seen["samples"]}
@@ -70,9 +69,9 @@ class SpeechCorpus:
         table = self.tables["chunks"]
         todo = materialize(table.unfinished(self.tables["vocals"].finished()))
         mono = self.tables["vocals"].read(todo)
-        segments = chunk_keys(materialize(sig.speech_segments(sig.frame_energy(mono))), self.recordings)
+        segments = materialize(sig.speech_segments(sig.frame_energy(mono)))
         cut = sig.slice_mono(segments, mono).select(*KEYS, "samples")
-        seen = table.add(segments.join(cut, KEYS), todo, samples=F.sum(F.size("samples")))
+        seen = table.add(chunk_keys(segments, self.recordings).join(cut, KEYS), todo, samples=F.sum(F.size("samples")))
         return {"rows_in": seen["recordings"], "rows_out": seen["rows"], "samples": seen["samples"]}
 
     def enhanced(self) -> dict[str, int]:

@@ -7,10 +7,12 @@ from functools import partial
 import numpy as np
 import pytest
 
+from parlance.operators import inference as host
+from parlance.operators import signal as sig
 from parlance.operators.baseline_models import LoudSampleCounter, MovingAverageSeparator, PeakNormaliser
 from parlance.operators.stage_table import StageTable
 from parlance.plans import crawl, inference, recognition, signal, speech_corpus
-from parlance.session import output_dir
+from parlance.session import materialize, output_dir
 from parlance.sources.files import scan_files
 from parlance.sources.tables import read_table
 from tests import audio
@@ -150,6 +152,39 @@ def test_model_errors_stay_with_their_chunks(spark, root, tmp_path):
     assert counts["transcripts"]["rows_in"] == counts["enhanced"]["rows_out"] > 0
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_separation_shuffles_the_samples_once(spark, root):
+    frames = read_table(spark, root, "frames")
+    split = lambda given: host.separate_blocks(given, "separator", MovingAverageSeparator, 7, ("vocals",))
+    mixed = split(frames)
+    assert shuffles(mixed) == 1
+    assert rows(mixed) == rows(split(sig.mono_mixdown(frames)))
+
+
+def test_chunks_are_cut_from_stored_frames_with_one_shuffle(spark, root):
+    mono = materialize(sig.mono_mixdown(read_table(spark, root, "frames")))
+    segments = materialize(sig.speech_segments(sig.frame_energy(mono)))
+    cut = sig.slice_mono(segments, mono)
+    assert shuffles(cut) == 1
+    assert 0 < cut.count() == segments.count()
+    for block in (1, 3, 64):
+        find = partial(sig.stored_segment_frames, block=block)
+        assert rows(sig.slice_mono(segments, mono, find)) == rows(sig.slice_mono(segments, mono, sig.segment_frames))
+
+
+def test_vocals_are_not_shuffled_to_leave_failures_out(spark, root):
+    stems = materialize(host.separate_blocks(read_table(spark, root, "frames"), "separator", MovingAverageSeparator, 7, ("vocals",)))
+    with_size = stems.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    stems.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # far below the size of the stems
+    try:
+        assert shuffles(inference.vocals_from_stems(stems)[0]) == 0
+    finally:
+        stems.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", with_size)
+
+
 def test_saved_metadata_replaces_the_crawl(spark, tmp_path):
     pages = read_table(spark, data_root("sf0.01"), "listing_pages")
     path = str(tmp_path / "metadata")
