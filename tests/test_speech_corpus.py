@@ -185,6 +185,15 @@ def test_vocals_are_not_shuffled_to_leave_failures_out(spark, root):
         stems.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", with_size)
 
 
+def test_stage_tables_with_audio_are_compressed(spark, root):
+    assert speech_corpus.speech_corpus_job(spark, root).count() > 0
+    tables = output_dir(spark, "speech_corpus", root)
+    for stage in ("vocals", "chunks", "enhanced"):
+        audio_files = spark.read.parquet(f"{tables}/{stage}/rows").inputFiles()
+        filled = [f for f in audio_files if spark.read.parquet(f).count()]
+        assert filled and all(f.endswith(".zstd.parquet") for f in filled)
+
+
 def test_saved_metadata_replaces_the_crawl(spark, tmp_path):
     pages = read_table(spark, data_root("sf0.01"), "listing_pages")
     path = str(tmp_path / "metadata")
