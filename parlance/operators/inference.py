@@ -12,9 +12,9 @@ Four shapes, all Arrow-batched (no row-at-a-time Python UDF):
   holds one of them at a time.
 * ``separate_blocks``: recordings cut into fixed blocks of frames, each block
   separated into stems and split back into frames (``applyInPandas`` over
-  ``(audio_id, block)``). A block is a bounded group whatever the recording's
-  length, so a recording holding a large share of all frames spreads over
-  many tasks.
+  ``(audio_id, part)``). A part is a few neighbouring blocks whatever the
+  recording's length, so a recording holding a large share of all frames
+  spreads over many tasks.
 * ``score_frames``: a speech score for each frame, from a scorer that remembers
   earlier audio (``applyInPandas`` over blocks that start with audio to warm up).
 * ``recognise``: up to ``n`` rows in one model call, at most as many rows out,
@@ -44,6 +44,8 @@ from parlance.operators.signal import mono_mixdown
 
 # Frames of neighbouring audio on each side of a separated block (10,000 samples).
 MARGIN_FRAMES = 25
+# Separated blocks that are shuffled together, with one margin around all of them.
+BLOCKS_TOGETHER = 8
 
 _LOADED: dict[str, Any] = {}
 
@@ -132,8 +134,10 @@ def separate_blocks(
     Frames with a ``channel`` are mixed to mono first. That happens where their
     block is separated, so all samples are shuffled once.
 
-    Frames are grouped into blocks of ``block_frames`` consecutive frames,
-    each with the ``margin_frames`` frames before and after it. The model gets
+    Frames are divided into blocks of ``block_frames`` consecutive frames,
+    each with the ``margin_frames`` frames before and after it. Neighbouring
+    blocks are shuffled in groups of ``BLOCKS_TOGETHER``, so that few frames are
+    sent twice for the margins; the model is called for each block. It gets
     these samples in time order and returns one array of the same length per
     stem, of which the block's own frames are kept. With a margin as long as
     the audio that the model looks at around a sample, the result does not
@@ -154,12 +158,8 @@ def separate_blocks(
 
     key = model_key(model_name, factory)
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("frame_no")
+    def separated(block: pd.DataFrame, own: np.ndarray) -> pd.DataFrame:
         lengths = [len(s) for s in block["samples"]]
-        own = (block["frame_no"] // block_frames == block["block"]).to_numpy()
-        if not own.any():  # behind the recording's end
-            return pd.DataFrame(columns=schema.names)
         kept = block[own]
         try:
             model = loaded(key, factory)
@@ -188,13 +188,24 @@ def separate_blocks(
                 "error": _error(exc),
             })
 
-    first = F.greatest(F.floor((F.col("frame_no") - margin_frames) / block_frames), F.lit(0))
-    last = F.floor((F.col("frame_no") + margin_frames) / block_frames)
-    blocks = frames.withColumn("block", F.explode(F.sequence(first, last)))
+    group_frames = block_frames * BLOCKS_TOGETHER
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("frame_no")
+        at = group["frame_no"].to_numpy()
+        found = [pd.DataFrame(columns=schema.names)]  # all there is behind the recording's end
+        for block in np.unique(at[at // group_frames == group["part"].to_numpy()] // block_frames):
+            near = (at >= block * block_frames - margin_frames) & (at < (block + 1) * block_frames + margin_frames)
+            found.append(separated(group[near], at[near] // block_frames == block))
+        return pd.concat(found[1:] or found, ignore_index=True)
+
+    first = F.greatest(F.floor((F.col("frame_no") - margin_frames) / group_frames), F.lit(0))
+    last = F.floor((F.col("frame_no") + margin_frames) / group_frames)
+    groups = frames.withColumn("part", F.explode(F.sequence(first, last)))
     if "channel" in frames.columns:
-        blocks = mono_mixdown(blocks.repartition("audio_id", "block"), "block")
-    blocks = blocks.select("audio_id", "frame_no", F.col("samples").cast("array<float>").alias("samples"), "block")
-    return blocks.groupBy("audio_id", "block").applyInPandas(run, schema)
+        groups = mono_mixdown(groups.repartition("audio_id", "part"), "part")
+    groups = groups.select("audio_id", "frame_no", F.col("samples").cast("array<float>").alias("samples"), "part")
+    return groups.groupBy("audio_id", "part").applyInPandas(run, schema)
 
 
 # --- speech scores that depend on earlier audio ----------------------------------

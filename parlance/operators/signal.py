@@ -155,9 +155,9 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
 
     Output sample j sits at j/target and is interpolated between input
     samples floor(j*r/target) and the next one; j runs while
-    j/target <= (N-1)/r. Each input frame is sent to the output frames that
-    read it (an over-estimate by one frame on each side), so every output
-    frame is rebuilt from a few neighbouring input frames.
+    j/target <= (N-1)/r. Each input frame is sent only to the output frames
+    that read it, in the precision that it has, so every output frame is
+    rebuilt from a few neighbouring input frames.
     """
     rates = recordings.where(F.col("sample_rate") != target).select(
         "audio_id", F.col("sample_rate").cast("bigint").alias("r")
@@ -170,8 +170,8 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
     k_lo = F.col("frame_no") * FRAME
     k_hi = k_lo + F.size("samples") - 1
     last_out = F.floor(F.col("jmax") / FRAME)
-    f_lo = F.greatest(F.floor((k_lo - 1) * target / F.col("r") / FRAME) - 1, F.lit(0))
-    f_hi = F.least(F.floor((k_hi + 1) * target / F.col("r") / FRAME) + 1, last_out)
+    f_lo = F.greatest(F.floor((k_lo - 1) * target / F.col("r") / FRAME), F.lit(0))
+    f_hi = F.least(F.floor((k_hi + 1) * target / F.col("r") / FRAME), last_out)
     spread = src.where(f_lo <= f_hi).select(
         "audio_id", "r", "jmax",
         F.explode(F.sequence(f_lo, f_hi)).alias("f"),
@@ -183,7 +183,7 @@ def resample_fixed_rate(mono: DataFrame, recordings: DataFrame, target: int = TA
         F.sort_array(F.array_distinct(F.collect_list("x"))).alias("xs"),
     )
     base = F.col("xs")[0]["frame_no"] * FRAME
-    flat = F.flatten(F.transform("xs", lambda x: x["samples"]))
+    flat = F.flatten(F.transform("xs", lambda x: x["samples"])).cast("array<double>")
     js = F.sequence(F.col("f") * FRAME, F.least(F.col("f") * FRAME + FRAME - 1, F.col("jmax")))
 
     def value(j: Column) -> Column:
@@ -215,6 +215,7 @@ def at_rate(mono: DataFrame, recordings: DataFrame, target: int = TARGET_RATE) -
     at that rate already, resampled at any other."""
     kept = join_recordings(mono, recordings.where(F.col("sample_rate") == target).select("audio_id"), "left_semi")
     other = join_recordings(mono, recordings.where(F.col("sample_rate") != target).select("audio_id"), "left_semi")
+    kept = kept.withColumn("samples", F.col("samples").cast("array<double>"))
     return kept.unionByName(resample_fixed_rate(other, recordings, target))
 
 

@@ -59,7 +59,6 @@ def separated_vocals(frames: DataFrame, recordings: DataFrame, factory: Callable
     wanted = sig.join_recordings(frames, recordings.select("audio_id"), "left_semi")
     stems = materialize(host.separate_blocks(wanted, model_name, factory, SEPARATION_BLOCK_FRAMES, ("vocals",)))
     vocals, failed = vocals_from_stems(stems)
-    vocals = vocals.withColumn("samples", F.col("samples").cast("array<double>"))
     return sig.at_rate(vocals, recordings), failed
 
 

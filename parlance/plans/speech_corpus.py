@@ -70,7 +70,9 @@ class SpeechCorpus:
         todo = materialize(table.unfinished(self.tables["vocals"].finished()))
         mono = self.tables["vocals"].read(todo)
         segments = materialize(sig.speech_segments(sig.frame_energy(mono)))
-        cut = sig.slice_mono(segments, mono).select(*KEYS, "samples")
+        # Enhancers take single precision, so no more than that is shuffled.
+        single = mono.withColumn("samples", F.col("samples").cast("array<float>"))
+        cut = sig.slice_mono(segments, single).select(*KEYS, F.col("samples").cast("array<double>").alias("samples"))
         seen = table.add(chunk_keys(segments, self.recordings).join(cut, KEYS), todo, samples=F.sum(F.size("samples")))
         return {"rows_in": seen["recordings"], "rows_out": seen["rows"], "samples": seen["samples"]}
 

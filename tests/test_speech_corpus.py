@@ -164,6 +164,38 @@ def test_separation_shuffles_the_samples_once(spark, root):
     assert rows(mixed) == rows(split(sig.mono_mixdown(frames)))
 
 
+def shuffled_bytes(df):
+    """Size of all rows that the shuffles of ``df`` send."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+        children = node.children()
+        nodes += [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_separated_blocks_share_their_margins(spark, root):
+    frames = read_table(spark, root, "frames")
+    stems = host.separate_blocks(frames, "separator", MovingAverageSeparator, 4, ("vocals",), margin_frames=2)
+    once = shuffled_bytes(frames.repartition(8, "audio_id"))
+    assert once < shuffled_bytes(stems) < 1.5 * once
+
+
+def test_resampling_is_as_exact_for_single_precision(spark, root):
+    recordings = read_table(spark, root, "recordings")
+    other = recordings.where("sample_rate <> 16000").select("audio_id")
+    mono = materialize(sig.channel_select(read_table(spark, root, "frames").join(other, "audio_id")))
+    double = mono.selectExpr("audio_id", "frame_no", "cast(samples as array<double>) as samples")
+    found = rows(sig.resample_fixed_rate(mono, recordings))
+    assert {r[0] for r in found} == {2, 3}
+    assert found == rows(sig.resample_fixed_rate(double, recordings))
+
+
 def test_chunks_are_cut_from_stored_frames_with_one_shuffle(spark, root):
     mono = materialize(sig.mono_mixdown(read_table(spark, root, "frames")))
     segments = materialize(sig.speech_segments(sig.frame_energy(mono)))
